@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def category_level2(path: Column) -> Column:
@@ -34,7 +35,7 @@ def address_part_or_empty(address: Column, index: int) -> Column:
     return F.split_part(address, F.lit(" "), F.lit(index + 1))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form (Spark has no built-in normaliser), one Arrow batch at a time."""
     return text.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
