@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuecast.session import use_utc
+from queuecast.session import ship_package, use_utc
 from queuecast.sources.tables import read_table
 
 # Default run parameters: the crawl day scored, the previous weekly crawl,
@@ -19,6 +19,7 @@ SEED = 42
 
 
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
-    """Read a table from ``root`` in a UTC session."""
+    """Read a table from ``root`` in a UTC session whose executors can import this package."""
     use_utc(spark)
+    ship_package(spark)
     return read_table(spark, root, name, *columns)

@@ -159,3 +159,72 @@ def waiting_events_late_repair(spark: SparkSession, root: str,
         mark, ts_literal(EVENT_FLOOR)))
     incremental = first.unionByName(second)
     return H.event_diff(H.change_events(obs), incremental)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the history queries return; the tests compare the jobs with it.
+KEPT_OBSERVATIONS_SQL = """
+SELECT id, waiting, calculation_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, calculation_timestamp
+                               ORDER BY ingested_at DESC, waiting DESC NULLS LAST) AS rn
+  FROM waiting_observations) WHERE rn = 1"""
+
+WAITING_CHANGE_EVENTS_SQL = f"""
+WITH kept AS ({KEPT_OBSERVATIONS_SQL}),
+lagged AS (SELECT *, lag(waiting) OVER (PARTITION BY id ORDER BY calculation_timestamp) AS prev
+           FROM kept)
+SELECT md5(CAST(id AS VARCHAR) || '-' ||
+           strftime(timezone('UTC', calculation_timestamp), '%Y-%m-%d %H:%M:%S.%f')) AS event_id,
+       id AS restaurant_id, waiting AS waiting_count, calculation_timestamp AS measured_at
+FROM lagged WHERE prev IS NULL OR (waiting IS NOT NULL AND waiting <> prev)"""
+
+WAITING_DAILY_SNAPSHOT_SQL = f"""
+WITH events AS ({WAITING_CHANGE_EVENTS_SQL})
+SELECT CAST(timezone('UTC', measured_at) + INTERVAL 9 HOUR AS DATE) AS snapshot_date,
+       restaurant_id, CAST(avg(waiting_count) AS DOUBLE) AS avg_waiting,
+       max(waiting_count) AS max_waiting, count(*) AS waiting_event_count
+FROM events GROUP BY 1, 2"""
+
+BUSIEST_PLACES_DAILY_SQL = f"""
+WITH daily AS ({WAITING_DAILY_SNAPSHOT_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date
+             ORDER BY max_waiting DESC, avg_waiting DESC, restaurant_id) AS rank
+           FROM daily WHERE max_waiting IS NOT NULL)
+SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, restaurant_id, max_waiting, avg_waiting
+FROM ranked WHERE rank <= 10"""
+
+KEPT_CRAWLS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, update_time
+                               ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name) AS rn
+  FROM crawl_snapshots) WHERE rn = 1"""
+
+RATING_HISTORY_SQL = f"""
+WITH kept AS ({KEPT_CRAWLS_SQL}),
+r AS (SELECT id, update_time, CAST(round(rating, 2) AS DECIMAL(3,2)) AS rating2 FROM kept),
+l AS (SELECT *, lag(rating2) OVER (PARTITION BY id ORDER BY update_time) AS prev FROM r)
+SELECT md5(CAST(id AS VARCHAR) || '-' || coalesce(CAST(rating2 AS VARCHAR), '_null_') || '-' ||
+           strftime(update_time, '%Y-%m-%d')) AS rating_history_id,
+       id AS restaurant_id, prev AS prev_rating, rating2 AS new_rating, update_time AS changed_at,
+       CAST(rating2 - prev AS DECIMAL(4,2)) AS rating_diff
+FROM l"""
+
+NAME_HISTORY_SQL = f"""
+WITH kept AS ({KEPT_CRAWLS_SQL}),
+l AS (SELECT *, lag(place_name) OVER (PARTITION BY id ORDER BY update_time) AS prev FROM kept)
+SELECT md5(CAST(id AS VARCHAR) || '-' || coalesce(place_name, '_null_') || '-' ||
+           strftime(update_time, '%Y-%m-%d')) AS name_history_id,
+       id AS restaurant_id, prev AS prev_name, place_name AS new_name, update_time AS changed_at
+FROM l"""
+
+RATING_CHANGE_SUMMARY_SQL = f"""
+WITH h AS ({RATING_HISTORY_SQL})
+SELECT restaurant_id, count(*) AS n_snapshots,
+       count(*) FILTER (WHERE rating_diff IS NOT NULL AND rating_diff <> 0) AS n_changes,
+       arg_min_null(new_rating, changed_at) AS first_rating,
+       arg_max_null(new_rating, changed_at) AS last_rating,
+       CAST(arg_max_null(new_rating, changed_at) - arg_min_null(new_rating, changed_at)
+            AS DECIMAL(4,2)) AS net_change,
+       max(changed_at) FILTER (WHERE rating_diff IS NOT NULL AND rating_diff <> 0)
+           AS last_changed_at
+FROM h GROUP BY restaurant_id"""

@@ -39,3 +39,26 @@ def publish_validated(store: TableStore, classified: DataFrame, name: str) -> No
     """Write clean rows to ``<name>_validated`` and quarantined rows to ``<name>_quarantine``."""
     store.publish(V.clean(classified), f"{name}_validated", skip_empty=False)
     store.publish(V.quarantined(classified), f"{name}_quarantine", skip_empty=False)
+
+
+# Reference SQL (DuckDB dialect) stating what the profile queries return.
+WAITING_HOUR_PROFILE_SQL = """
+WITH kept AS (
+  SELECT id, waiting, calculation_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, calculation_timestamp
+                                 ORDER BY ingested_at DESC, waiting DESC NULLS LAST) AS rn
+    FROM waiting_observations) WHERE rn = 1)
+SELECT id, CAST(hour(timezone('UTC', calculation_timestamp) + INTERVAL 9 HOUR) AS INTEGER) AS hour,
+       count(*) AS observations, CAST(avg(waiting) AS DOUBLE) AS avg_waiting,
+       max(waiting) AS max_waiting
+FROM kept WHERE waiting IS NOT NULL AND waiting >= 0 GROUP BY 1, 2"""
+
+OBSERVATION_FRESHNESS_SQL = """
+WITH d AS (
+  SELECT *, (epoch_us(ingested_at) - epoch_us(calculation_timestamp)) / 1e6 AS delay
+  FROM waiting_observations)
+SELECT CAST(timezone('UTC', ingested_at) + INTERVAL 9 HOUR AS DATE) AS arrival_date,
+       count(*) AS arrived, count(*) FILTER (WHERE delay > 86400) AS late,
+       avg(delay) AS mean_delay, max(delay) AS max_delay,
+       count(*) FILTER (WHERE waiting IS NULL) AS null_waiting
+FROM d GROUP BY 1"""

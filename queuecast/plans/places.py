@@ -143,3 +143,56 @@ def model_table_check(spark: SparkSession, root: str) -> DataFrame:
     """Checks of the fitted model tables, each passed or failed with a detail."""
     return clustering.model_checks(load(spark, root, "model_features"),
                                    load(spark, root, "model_centroids"))
+
+
+def fit_model(spark: SparkSession, root: str, crawl_date: str | dt.date = CRAWL_DATE,
+              k: int = 5):
+    """Fit the scaler and k-means centres over the day's places."""
+    from queuecast.operators.model_fit import fit_clusters
+    return fit_clusters(day_places(spark, root, crawl_date), k=k)
+
+
+def cluster_model_fit(spark: SparkSession, root: str, crawl_date: str | dt.date = CRAWL_DATE,
+                      k: int = 5) -> DataFrame:
+    """Fitted k-means centres in scaled space with the number of places assigned to each."""
+    return fit_model(spark, root, crawl_date, k).sizes
+
+
+def write_model(model, folder: str) -> None:
+    """Write the fitted model as ``model_features`` and ``model_centroids`` tables under ``folder``."""
+    model.features.write.mode("errorifexists").parquet(f"{folder}/model_features.parquet")
+    model.centroids.write.mode("errorifexists").parquet(f"{folder}/model_centroids.parquet")
+
+
+# Reference SQL (DuckDB dialect) for the default crawl day.
+DAY_PLACES_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id
+                               ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name) AS rn
+  FROM crawl_snapshots WHERE update_time = DATE '2024-06-24') WHERE rn = 1"""
+
+ADDRESS_REGION_CITY_SQL = f"""
+SELECT id, string_split(address_name, ' ')[1] AS region,
+       string_split(address_name, ' ')[2] AS city
+FROM ({DAY_PLACES_SQL})"""
+
+CATEGORY_LEVELS_SQL = f"""
+SELECT id, trim(string_split(category_name, '>')[2]) AS level2,
+       trim(string_split(category_name, '>')[-1]) AS leaf
+FROM ({DAY_PLACES_SQL})"""
+
+POPULARITY_SCORES_SQL = f"""
+WITH b AS (
+  SELECT id, rating, ln(1 + coalesce(review_count, 0)) + 0.7 * ln(1 + coalesce(blog_count, 0))
+         AS base FROM ({DAY_PLACES_SQL}))
+SELECT id, CAST(round(base, 4) AS DECIMAL(18,4)) AS base_population,
+       CAST(round(base * coalesce(rating, 0), 4) AS DECIMAL(18,4)) AS quality_score
+FROM b"""
+
+SNAPSHOT_LATEST_STATE_SQL = """
+SELECT id, place_name, category_name, category_group_code, address_name, road_address_name,
+       phone, x, y, rating, review_count, blog_count, hourly_visit, img_url, update_time,
+       loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_time DESC, loaded_at DESC,
+                                   rating DESC NULLS LAST, place_name) AS rn
+      FROM crawl_snapshots) WHERE rn = 1"""
