@@ -93,7 +93,8 @@ def refresh_history(spark: SparkSession, store: TableStore, observations: DataFr
     changed["fact_waiting_event"] = store.merge(events, "fact_waiting_event", ["event_id"])
 
     changed["fact_waiting_daily_snapshot"] = False
-    if store.exists("fact_waiting_event"):
+    daily_missing = not store.exists("fact_waiting_daily_snapshot")
+    if store.exists("fact_waiting_event") and (changed["fact_waiting_event"] or daily_missing):
         day_mark = _mark(store, "fact_waiting_daily_snapshot", "snapshot_date", DATE_FLOOR)
         recent = store.read("fact_waiting_event").filter(
             F.col("measured_at") >= local_midnight(F.lit(day_mark)))
