@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -81,13 +82,19 @@ def _means(assigned: DataFrame) -> DataFrame:
         .alias("center"))
 
 
-def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2, 3, 4, 5),
+def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2, 3),
                  max_iter: int = 100, polish_steps: int = 20) -> FittedModel:
-    """Fit scaler and k-means centres over ``places`` (rows with place fields)."""
+    """Fit scaler and k-means centres over ``places`` (rows with place fields).
+
+    The scaled vectors are persisted for the iterative fit (k-means makes
+    several passes) and released before returning.
+    """
     spark = places.sparkSession
     vectors = training_vectors(places)
     scaler = scaler_table(vectors)
-    scaled = scaled_vectors(vectors, scaler).withColumn("v", array_to_vector("scaled"))
+    scaler = spark.createDataFrame(scaler.collect(), scaler.schema)  # one row per feature
+    scaled = scaled_vectors(vectors, scaler).withColumn("v", array_to_vector("scaled")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     best = None
     for seed in seeds:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v").fit(scaled)
@@ -110,6 +117,11 @@ def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2,
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                             F.sum("distance").alias("_ss"))
     out = centres.join(sizes, "cluster", "left").select(
-        "cluster", "center", F.coalesce("size", F.lit(0).cast("long")).alias("size"))
-    wcss = sizes.agg(F.sum("_ss")).first()[0] or 0.0
-    return FittedModel(scaler, centres, out, float(wcss))
+        "cluster", "center", F.coalesce("size", F.lit(0).cast("long")).alias("size"),
+        F.coalesce("_ss", F.lit(0.0)).alias("_ss"))
+    rows = out.collect()  # k rows
+    scaled.unpersist()
+    wcss = sum(r["_ss"] for r in rows)
+    sizes_df = spark.createDataFrame([(r["cluster"], r["center"], r["size"]) for r in rows],
+                                     "cluster int, center array<double>, size bigint")
+    return FittedModel(scaler, centres, sizes_df, float(wcss))
