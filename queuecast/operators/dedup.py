@@ -21,10 +21,21 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
             .filter(F.col("_first_rank") == 1).drop("_first_rank"))
 
 
+# Columns that break remaining ties between crawl rows of one place and day
+# (rows equal on load time, rating and name but differing elsewhere): filled
+# values first, then the smallest, so the pick never depends on row order.
+SNAPSHOT_TIEBREAK = ["category_name", "category_group_code", "address_name",
+                     "road_address_name", "phone", "x", "y", "review_count", "blog_count",
+                     "hourly_visit", "img_url"]
+
+
 def snapshot_winner_order() -> list[Column]:
-    """Crawl row precedence: latest load, then highest rating (NULL lowest), then smallest name."""
+    """Crawl row precedence: latest load, then highest rating (NULL lowest), then smallest name.
+
+    Needs all crawl columns: the remaining ones make the order total.
+    """
     return [F.col("loaded_at").desc(), F.col("rating").desc_nulls_last(),
-            F.col("place_name").asc()]
+            F.col("place_name").asc()] + [F.col(c).asc_nulls_last() for c in SNAPSHOT_TIEBREAK]
 
 
 def observation_winner_order() -> list[Column]:

@@ -108,9 +108,9 @@ def busiest_days(daily: DataFrame, k: int = 10) -> DataFrame:
 
 def kept_crawl_rows(snapshots: DataFrame) -> DataFrame:
     """One crawl row per (place, crawl day), rating as decimal(3,2)."""
-    kept = keep_first(snapshots.select("id", "place_name", "rating", "update_time", "loaded_at"),
-                      ["id", "update_time"], snapshot_winner_order())
-    return kept.withColumn("rating2", F.round("rating", 2).cast("decimal(3,2)"))
+    kept = keep_first(snapshots, ["id", "update_time"], snapshot_winner_order())
+    return kept.select("id", "place_name", "rating", "update_time", "loaded_at",
+                       F.round("rating", 2).cast("decimal(3,2)").alias("rating2"))
 
 
 def rating_rows(kept: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ AS_OF = dt.datetime(2024, 6, 24, 3, 0, 0, tzinfo=dt.timezone.utc)
 PREVIOUS_AS_OF = dt.datetime(2024, 6, 17, 3, 0, 0, tzinfo=dt.timezone.utc)
 SEED = 42
 
+# Tie-break columns of the crawl-row precedence, as SQL (see operators.dedup).
+TIEBREAK_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in (
+    "category_name", "category_group_code", "address_name", "road_address_name", "phone", "x",
+    "y", "review_count", "blog_count", "hourly_visit", "img_url"))
+
 
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """Read a table from ``root`` in a UTC session whose executors can import this package."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.time import local_midnight, ts_literal
 from queuecast.operators import history as H
-from queuecast.plans.common import load
+from queuecast.plans.common import TIEBREAK_SQL, load
 from queuecast.session import fresh_folder
 from queuecast.sources.store import TableStore
 
@@ -194,10 +194,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date
 SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, restaurant_id, max_waiting, avg_waiting
 FROM ranked WHERE rank <= 10"""
 
-KEPT_CRAWLS_SQL = """
+KEPT_CRAWLS_SQL = f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY id, update_time
-                               ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name) AS rn
+                               ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name,
+                                   {TIEBREAK_SQL}) AS rn
   FROM crawl_snapshots) WHERE rn = 1"""
 
 RATING_HISTORY_SQL = f"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.time import ts_literal
 from queuecast.operators import clustering, places, scoring
-from queuecast.plans.common import AS_OF, CRAWL_DATE, PREVIOUS_CRAWL_DATE, SEED, load
+from queuecast.plans.common import (AS_OF, CRAWL_DATE, PREVIOUS_CRAWL_DATE, SEED, TIEBREAK_SQL,
+                                    load)
 from queuecast.schemas import HOUR_COLUMNS
 
 
@@ -165,10 +166,11 @@ def write_model(model, folder: str) -> None:
 
 
 # Reference SQL (DuckDB dialect) for the default crawl day.
-DAY_PLACES_SQL = """
+DAY_PLACES_SQL = f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY id
-                               ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name) AS rn
+                               ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name,
+                                   {TIEBREAK_SQL}) AS rn
   FROM crawl_snapshots WHERE update_time = DATE '2024-06-24') WHERE rn = 1"""
 
 ADDRESS_REGION_CITY_SQL = f"""
@@ -189,10 +191,11 @@ SELECT id, CAST(round(base, 4) AS DECIMAL(18,4)) AS base_population,
        CAST(round(base * coalesce(rating, 0), 4) AS DECIMAL(18,4)) AS quality_score
 FROM b"""
 
-SNAPSHOT_LATEST_STATE_SQL = """
+SNAPSHOT_LATEST_STATE_SQL = f"""
 SELECT id, place_name, category_name, category_group_code, address_name, road_address_name,
        phone, x, y, rating, review_count, blog_count, hourly_visit, img_url, update_time,
        loaded_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_time DESC, loaded_at DESC,
-                                   rating DESC NULLS LAST, place_name) AS rn
+                                   rating DESC NULLS LAST, place_name,
+                                   {TIEBREAK_SQL}) AS rn
       FROM crawl_snapshots) WHERE rn = 1"""
