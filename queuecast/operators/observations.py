@@ -57,3 +57,20 @@ def freshness(observations: DataFrame) -> DataFrame:
         F.avg(delay).alias("mean_delay"),
         F.max(delay).alias("max_delay"),
         F.count(F.when(F.col("waiting").isNull(), 1)).alias("null_waiting"))
+
+
+def category_hour_waiting(observations: DataFrame, place_categories: DataFrame) -> DataFrame:
+    """Per leaf category and Seoul hour: places, observations and mean queue.
+
+    Observations are first summed per (place, hour) - a map-side combined
+    aggregate, so a very busy place costs one partial row per task - and only
+    those per-place sums (at most 24 per place) are joined to the categories.
+    """
+    v = valid_values(observations)
+    per_place = v.groupBy("id", local_hour(F.col("calculation_timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("waiting").cast("long")).alias("_sum"))
+    j = per_place.join(place_categories.select("id", "category"), "id")
+    return j.groupBy("category", "hour").agg(
+        F.count_distinct("id").alias("places"),
+        F.sum("_n").alias("observations"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_waiting"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from queuecast.functions.text import category_leaf
 from queuecast.operators import observations as O
 from queuecast.operators import validation as V
-from queuecast.plans.common import load
+from queuecast.operators.places import latest_state
+from queuecast.plans.common import TIEBREAK_SQL, load
 from queuecast.sources.store import TableStore
 
 
@@ -62,3 +65,29 @@ SELECT CAST(timezone('UTC', ingested_at) + INTERVAL 9 HOUR AS DATE) AS arrival_d
        avg(delay) AS mean_delay, max(delay) AS max_delay,
        count(*) FILTER (WHERE waiting IS NULL) AS null_waiting
 FROM d GROUP BY 1"""
+
+
+def category_hour_waiting(spark: SparkSession, root: str) -> DataFrame:
+    """Per leaf category (from each place's newest crawl) and Seoul hour: mean queue."""
+    categories = latest_state(load(spark, root, "crawl_snapshots")).select(
+        "id", category_leaf(F.col("category_name")).alias("category"))
+    return O.category_hour_waiting(load(spark, root, "waiting_observations"), categories)
+
+CATEGORY_HOUR_WAITING_SQL = f"""
+WITH kept AS (
+  SELECT id, waiting, calculation_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, calculation_timestamp
+                                 ORDER BY ingested_at DESC, waiting DESC NULLS LAST) AS rn
+    FROM waiting_observations) WHERE rn = 1),
+latest AS (
+  SELECT id, trim(string_split(category_name, '>')[-1]) AS category FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_time DESC, loaded_at DESC,
+                                 rating DESC NULLS LAST, place_name, {TIEBREAK_SQL}) AS rn
+    FROM crawl_snapshots) WHERE rn = 1)
+SELECT l.category,
+       CAST(hour(timezone('UTC', k.calculation_timestamp) + INTERVAL 9 HOUR) AS INTEGER) AS hour,
+       count(DISTINCT k.id) AS places, count(*) AS observations,
+       CAST(avg(k.waiting) AS DOUBLE) AS avg_waiting
+FROM kept k JOIN latest l ON k.id = l.id
+WHERE k.waiting IS NOT NULL AND k.waiting >= 0
+GROUP BY 1, 2"""

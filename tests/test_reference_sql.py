@@ -17,6 +17,7 @@ CASES = [
     (history.rating_change_summary, history.RATING_CHANGE_SUMMARY_SQL),
     (observations.waiting_hour_profile, observations.WAITING_HOUR_PROFILE_SQL),
     (observations.observation_freshness, observations.OBSERVATION_FRESHNESS_SQL),
+    (observations.category_hour_waiting, observations.CATEGORY_HOUR_WAITING_SQL),
     (places.snapshot_latest_state, places.SNAPSHOT_LATEST_STATE_SQL),
     (places.address_region_city, places.ADDRESS_REGION_CITY_SQL),
     (places.category_levels, places.CATEGORY_LEVELS_SQL),
