@@ -34,20 +34,37 @@ def kept_observations(observations: DataFrame) -> DataFrame:
                       ["id", "calculation_timestamp"], observation_winner_order())
 
 
-def with_previous_waiting(obs: DataFrame) -> DataFrame:
-    """Add ``prev_waiting`` and ``has_prev`` from the previous observation of the same place."""
+def _winner_order() -> Column:
+    """Precedence of observations of one place as one orderable value (larger wins).
+
+    Latest instant first; within an instant the kept row (latest arrival,
+    then larger waiting, NULL lowest) - so ``max_by`` over raw rows picks the
+    kept observation of the latest instant without a dedup shuffle.
+    """
+    return F.struct("calculation_timestamp", "ingested_at",
+                    F.col("waiting").isNotNull().alias("_has"), "waiting")
+
+
+def with_previous_waiting(kept: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add ``prev_waiting`` and ``has_prev`` to kept observations.
+
+    ``observations`` are the raw rows ``kept`` came from; the last kept value
+    of each (place, UTC day) is aggregated from them directly (map-side
+    combined), then shifted to the place's next non-empty day.
+    """
     ts = F.col("calculation_timestamp")
-    obs = obs.withColumn("_day", F.date_trunc("DAY", ts))
+    day = F.date_trunc("DAY", ts)
     in_day = Window.partitionBy("id", "_day").orderBy(ts)
-    obs = obs.withColumn("_prev", F.lag(F.struct(F.col("waiting").alias("w"))).over(in_day))
-    # Last observation of each (place, day), then of the place's previous non-empty day.
-    days = obs.groupBy("id", "_day").agg(
-        F.max_by(F.struct(F.col("waiting").alias("w")), ts).alias("_last"))
+    if "_day" not in kept.columns:
+        kept = kept.withColumn("_day", day)
+    kept = kept.withColumn("_prev", F.lag(F.struct(F.col("waiting").alias("w"))).over(in_day))
+    days = observations.groupBy("id", day.alias("_day")).agg(
+        F.max_by(F.struct(F.col("waiting").alias("w")), _winner_order()).alias("_last"))
     days = days.withColumn("_prev_day_last", F.lag("_last").over(
         Window.partitionBy("id").orderBy("_day"))).drop("_last")
-    obs = obs.join(days, ["id", "_day"], "left")
+    kept = kept.join(days, ["id", "_day"], "left")
     prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_prev_day_last"))
-    return obs.withColumns({"has_prev": prev.isNotNull(), "prev_waiting": prev["w"]}) \
+    return kept.withColumns({"has_prev": prev.isNotNull(), "prev_waiting": prev["w"]}) \
         .drop("_day", "_prev", "_prev_day_last")
 
 
@@ -57,7 +74,13 @@ def change_events(observations: DataFrame) -> DataFrame:
     An observation is an event when the place has no previous observation,
     when the previous waiting is NULL, or when both are non-NULL and differ.
     """
-    obs = with_previous_waiting(kept_observations(observations))
+    raw = observations.select("id", "waiting", "calculation_timestamp", "ingested_at")
+    # One shuffle by (place, UTC day) serves both the per-instant dedup and the
+    # in-day previous value, as the day is a function of the instant.
+    by_day = raw.withColumn("_day", F.date_trunc("DAY", F.col("calculation_timestamp"))) \
+        .repartition("id", "_day")
+    kept = keep_first(by_day, ["id", "_day", "calculation_timestamp"], observation_winner_order())
+    obs = with_previous_waiting(kept, raw)
     is_event = F.col("prev_waiting").isNull() | (
         F.col("waiting").isNotNull() & (F.col("waiting") != F.col("prev_waiting")))
     return obs.filter(is_event).select(
@@ -73,10 +96,8 @@ def last_observation_before(observations: DataFrame, mark: Column) -> DataFrame:
     An aggregate, so map-side partial aggregation absorbs skewed places.
     """
     old = observations.filter(F.col("calculation_timestamp") <= mark)
-    order = F.struct("calculation_timestamp", "ingested_at",
-                     F.col("waiting").isNotNull().alias("_has"), "waiting")
     best = old.groupBy("id").agg(F.max_by(F.struct("waiting", "calculation_timestamp",
-                                                   "ingested_at"), order).alias("_b"))
+                                                   "ingested_at"), _winner_order()).alias("_b"))
     return best.select("id", "_b.waiting", "_b.calculation_timestamp", "_b.ingested_at")
 
 
