@@ -201,7 +201,9 @@ def rating_change_summary(history: DataFrame) -> DataFrame:
 
 def name_change_feed(history: DataFrame) -> DataFrame:
     """Real renames: names differing after NFC, trimming, white-space folding and lower case."""
-    both = history.filter(F.col("prev_name").isNotNull() & F.col("new_name").isNotNull())
+    # Equal texts are never renames; only differing pairs reach the Python NFC step.
+    both = history.filter(F.col("prev_name").isNotNull() & F.col("new_name").isNotNull()
+                          & (F.col("prev_name") != F.col("new_name")))
     return both.filter(normalized_name(F.col("prev_name")) != normalized_name(F.col("new_name"))) \
         .select("restaurant_id", "changed_at", "prev_name", "new_name")
 

@@ -101,18 +101,18 @@ def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2,
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [c.tolist() for c in model.clusterCenters()])
-    centres = spark.createDataFrame([(i, c) for i, c in enumerate(best[1])],
-                                    "cluster int, center array<double>")
+    schema = "cluster int, center array<double>"
+    current = dict(enumerate(best[1]))
     data = scaled.select("id", "scaled")
     for _ in range(polish_steps):
-        new = _means(_assign(data, centres)).select(F.col("cluster").cast("int"), "center")
-        moved = new.join(centres.withColumnRenamed("center", "old"), "cluster", "full_outer") \
-            .select(F.max(F.aggregate(F.zip_with("center", "old", lambda a, b: F.abs(a - b)),
-                                      F.lit(0.0), lambda acc, v: F.greatest(acc, v)))
-                    .alias("d")).first()["d"]
-        centres = spark.createDataFrame(new.collect(), "cluster int, center array<double>")
-        if moved is not None and moved < 1e-12:
+        centres = spark.createDataFrame(sorted(current.items()), schema)
+        means = {r["cluster"]: r["center"] for r in _means(_assign(data, centres)).collect()}
+        moved = max((abs(a - b) for c, m in means.items() for a, b in zip(m, current[c])),
+                    default=0.0)
+        current.update(means)
+        if moved < 1e-12:
             break
+    centres = spark.createDataFrame(sorted(current.items()), schema)
     assigned = _assign(data, centres)
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                             F.sum("distance").alias("_ss"))

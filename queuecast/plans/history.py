@@ -156,10 +156,10 @@ def waiting_events_late_repair(spark: SparkSession, root: str,
     obs = load(spark, root, "waiting_observations")
     first = H.change_events(obs.filter(F.col("ingested_at") < ts_literal(cut)))
     mark = first.agg(F.max("measured_at").alias("m")).scalar()
-    second = H.change_events(obs).filter(F.col("measured_at") > F.coalesce(
-        mark, ts_literal(EVENT_FLOOR)))
-    incremental = first.unionByName(second)
-    return H.event_diff(H.change_events(obs), incremental)
+    full = H.change_events(obs)
+    # Run 2 sees every row, so its events are the full build's after the mark.
+    second = full.filter(F.col("measured_at") > F.coalesce(mark, ts_literal(EVENT_FLOOR)))
+    return H.event_diff(full, first.unionByName(second))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating

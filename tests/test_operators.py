@@ -272,13 +272,21 @@ def test_daily_waiting_and_local_day(spark):
         [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
 
 
+def _crawls(spark, rows):
+    """Crawl rows from (id, place_name, rating, update_time, loaded_at); other fields empty."""
+    from queuecast.schemas import CRAWL_SNAPSHOTS
+    df = spark.createDataFrame(
+        rows, "id long, place_name string, rating double, update_time date, loaded_at timestamp")
+    full = spark.createDataFrame([], CRAWL_SNAPSHOTS)
+    return full.unionByName(df, allowMissingColumns=True)
+
+
 def test_rating_history_example(spark):
-    snaps = spark.createDataFrame(
-        [(1, "a", 4.0, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 5)),
-         (1, "a", 4.5, dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 5)),
-         (1, "a", 4.0, dt.date(2024, 1, 8), dt.datetime(2024, 2, 8, 5)),
-         (1, "a", 3.0, dt.date(2024, 1, 8), dt.datetime(2024, 1, 8, 5))],
-        "id long, place_name string, rating double, update_time date, loaded_at timestamp")
+    snaps = _crawls(spark,
+                    [(1, "a", 4.0, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 5)),
+                     (1, "a", 4.5, dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 5)),
+                     (1, "a", 4.0, dt.date(2024, 1, 8), dt.datetime(2024, 2, 8, 5)),
+                     (1, "a", 3.0, dt.date(2024, 1, 8), dt.datetime(2024, 1, 8, 5))])
     got = history.rating_history(snaps).orderBy("changed_at").collect()
     assert [None if r.rating_diff is None else float(r.rating_diff) for r in got] == \
         [None, 0.0, 0.5]
