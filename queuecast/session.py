@@ -19,6 +19,18 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for large clusters (hundreds of executors, tens of TB per
+# job): wide shuffles that adaptive execution coalesces to ~256 MB partitions
+# and splits when skewed, and scan splits of the same size.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "queuecast",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
