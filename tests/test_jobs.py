@@ -114,3 +114,33 @@ def test_run_place_ingest_writes_dated_runs(spark, sf0001):
     assert spark.read.options(**csv_snapshot.READ_OPTIONS).csv(out).count() == snapshot.count()
     funnel = store.read("listing_funnel_counts")
     assert funnel.filter(F.col("after_join") > F.col("after_dedup")).count() == 0
+
+
+def test_publishing_chain_matches_the_search_query(spark, sf001):
+    from queuecast.plans import serving
+    store = _store(spark, "chain")
+    snapshots = load(spark, sf001, "crawl_snapshots")
+    day = snapshots.filter(F.col("update_time") == F.lit(dt.date(2024, 6, 24))).drop("loaded_at")
+    path = fresh_folder(spark, "day") + "/20240624"
+    csv_snapshot.write_snapshot(day, path)
+    assert ingest.load_place_snapshot(spark, path, store)
+    assert serving.publish_static_features(spark, sf001, store)
+    assert serving.publish_realtime_scores(spark, sf001, store)
+    assert serving.publish_map_search(store)
+    assert _rows(store.read("map_search")) == _rows(serving.map_search(spark, sf001))
+    assert serving.sync_serving_table(store)
+    assert serving.sync_serving_table(store)
+    served = store.read("main_restaurant")
+    assert served.count() == served.select("restaurant_ID").distinct().count() == \
+        store.read("map_search").count()
+
+
+def test_typed_write_and_create(spark):
+    store = _store(spark, "typed")
+    store.create("empty_table", "id bigint, name string")
+    assert store.read("empty_table").count() == 0
+    df = spark.createDataFrame([(1, 4.56)], "id long, rating double")
+    store.write_typed(df, "typed", {"rating": "decimal(3,1)"})
+    assert str(store.read("typed").schema["rating"].dataType) == "DecimalType(3,1)"
+    with pytest.raises(RuntimeError):
+        store.write_typed(df, "typed", {}, mode="errorifexists")
