@@ -22,12 +22,14 @@ def with_hour_ratio(places: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     value = F.col(f"time{hour}")
     bounds = places.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))
                         .alias("b")).scalar()
-    return places.withColumns({
+    # Bound once to a column so the subquery is planned and run once.
+    df = places.withColumn("_bounds", bounds)
+    return df.withColumns({
         "hour": F.lit(hour),
         "hour_value": value,
-        "hour_ratio": S.min_max_ratio(value.cast("double"), bounds["lo"].cast("double"),
-                                      bounds["hi"].cast("double")),
-    })
+        "hour_ratio": S.min_max_ratio(value.cast("double"), F.col("_bounds.lo").cast("double"),
+                                      F.col("_bounds.hi").cast("double")),
+    }).drop("_bounds")
 
 
 def with_queue_estimate(places: DataFrame, as_of: str | dt.datetime, seed: int) -> DataFrame:
