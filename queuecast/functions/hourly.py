@@ -37,17 +37,18 @@ def parse_profile(text: Column) -> Column:
         .otherwise(zero_profile())
 
 
-def hour_columns(profile: Column) -> list[Column]:
-    """time0..time23 as 16-bit integers, truncating decimals toward zero."""
+def hour_columns(profile: Column | str) -> list[Column]:
+    """time0..time23 as 16-bit integers, truncating decimals toward zero.
+
+    Given a column name, each hour is one SQL expression (one JVM call).
+    """
+    if isinstance(profile, str):
+        return [F.expr(f"CAST(get(`{profile}`, {h}) AS SMALLINT) AS time{h}")
+                for h in range(HOURS)]
     return [F.get(profile, h).cast("smallint").alias(f"time{h}") for h in range(HOURS)]
 
 
 def daypart_sums(prefix: str = "time") -> list[Column]:
     """Integer sums of the widened hour columns per day part."""
-    out = []
-    for name, hours in DAYPARTS.items():
-        total = F.lit(0)
-        for h in hours:
-            total = total + F.col(f"{prefix}{h}").cast("int")
-        out.append(total.alias(name))
-    return out
+    return [F.expr(" + ".join(f"CAST({prefix}{h} AS INT)" for h in hours) + f" AS {name}")
+            for name, hours in DAYPARTS.items()]

@@ -81,13 +81,19 @@ def noisy_waiting(expected: Column, visitors: Column, z: Column) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), cap).cast("int")
 
 
-def saturating_norm(x: Column, half: float) -> Column:
-    """x / (x + k), 0 when the denominator is 0."""
+def saturating_norm(x: Column | str, half: float) -> Column:
+    """x / (x + k), 0 when the denominator is 0. ``x`` is a column or a column name."""
+    if isinstance(x, str):
+        return F.expr(f"coalesce(try_divide(CAST({x} AS DOUBLE), CAST({x} AS DOUBLE) + {half}D),"
+                      f" 0.0D)")
     return F.coalesce(F.try_divide(x.cast("double"), x.cast("double") + F.lit(half)),
                       F.lit(0.0))
 
 
-def weighted_score(quality_norm: Column, visitors_norm: Column, waiting_norm: Column,
-                   weights: tuple[float, float, float]) -> Column:
+def weighted_score(quality_norm: Column | str, visitors_norm: Column | str,
+                   waiting_norm: Column | str, weights: tuple[float, float, float]) -> Column:
+    """a * quality + b * visitors - c * waiting; columns or column names."""
     a, b, c = weights
+    if all(isinstance(x, str) for x in (quality_norm, visitors_norm, waiting_norm)):
+        return F.expr(f"{a}D * {quality_norm} + {b}D * {visitors_norm} - {c}D * {waiting_norm}")
     return F.lit(a) * quality_norm + F.lit(b) * visitors_norm - F.lit(c) * waiting_norm

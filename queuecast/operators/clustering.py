@@ -31,42 +31,42 @@ def centre_list(model_centroids: DataFrame) -> Column:
         F.struct("cluster", "center"))).alias("centres")).scalar()
 
 
-def feature_value(name: Column) -> Column:
-    """Unscaled value of model input ``name`` for the current place row.
+# Place-row column holding each numeric model input.
+FEATURE_SOURCES = {"base_population": "base_population_raw",
+                   "quality_score": "quality_score_raw", "breakfast": "breakfast",
+                   "lunch": "lunch", "dinner": "dinner", "late_night": "late_night",
+                   "over_night": "over_night"}
 
-    Reads the raw popularity scores, the day-part sums and ``level2``.
-    """
-    expr = F.when(name == F.lit("base_population"), F.col("base_population_raw")) \
-        .when(name == F.lit("quality_score"), F.col("quality_score_raw"))
-    for part in NUMERIC_FEATURES[2:]:
-        expr = expr.when(name == F.lit(part), F.col(part).cast("double"))
-    one_hot = F.when(name == F.concat(F.lit(CATEGORY_PREFIX), F.col("level2")), F.lit(1.0))
-    return expr.otherwise(F.coalesce(one_hot, F.lit(0.0)))
 
+def model_vector(layout: str = "_layout") -> Column:
+    """The unscaled input vector in the model's feature order.
 
-def model_vector(layout: Column) -> Column:
-    """The unscaled input vector in the model's feature order."""
-    return F.transform(layout, lambda f: feature_value(f["name"]))
+    ``layout`` names an array<struct<name, ...>> column. Numeric inputs come
+    from the place fields; ``category_<C>`` is 1 when ``level2`` is exactly C.
+    """
+    cases = " ".join(f"WHEN '{n}' THEN CAST({c} AS DOUBLE)" for n, c in FEATURE_SOURCES.items())
+    return F.expr(f"transform(`{layout}`, f -> CASE f.name {cases} "
+                  f"ELSE IF(f.name = concat('{CATEGORY_PREFIX}', level2), 1.0D, 0.0D) END)")
 
 
-def scale_vector(vector: Column, layout: Column) -> Column:
+def scale_vector(vector: str, layout: str) -> Column:
     """(x - offset) / scale per feature, a zero scale taken as 1."""
-    return F.zip_with(vector, layout, lambda x, f: (x - f["offset"]) / F.when(
-        f["scale"] == 0, F.lit(1.0)).otherwise(f["scale"]))
+    return F.expr(f"zip_with(`{vector}`, `{layout}`, "
+                  f"(x, f) -> (x - f.offset) / IF(f.scale = 0, 1.0D, f.scale))")
 
 
-def squared_distances(scaled: Column, centres: Column) -> Column:
-    def dist(c: Column) -> Column:
-        return F.aggregate(F.zip_with(c["center"], scaled, lambda a, b: (a - b) * (a - b)),
-                           F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(centres, dist)
+def squared_distances(scaled: str, centres: str) -> Column:
+    """Squared Euclidean distance of the ``scaled`` vector to every centre."""
+    return F.expr(f"transform(`{centres}`, c -> aggregate(zip_with(c.center, `{scaled}`, "
+                  f"(a, b) -> (a - b) * (a - b)), 0.0D, (acc, v) -> acc + v))")
 
 
-def nearest_centre(distances: Column, centres: Column) -> tuple[Column, Column]:
+def nearest_centre(distances: str, centres: str) -> tuple[Column, Column]:
     """(cluster, squared distance) of the nearest centre; ties go to the lowest cluster."""
-    best = F.array_min(distances)
-    idx = F.array_position(distances, best)
-    return F.get(centres, (idx - 1).cast("int"))["cluster"], best
+    best = f"array_min(`{distances}`)"
+    cluster = F.expr(f"get(`{centres}`, CAST(array_position(`{distances}`, {best}) - 1 AS INT))"
+                     f".cluster")
+    return cluster, F.expr(best)
 
 
 def assign_clusters(places: DataFrame, model_features: DataFrame,
@@ -74,10 +74,10 @@ def assign_clusters(places: DataFrame, model_features: DataFrame,
     """Add ``features``, ``scaled``, ``cluster`` and ``distance`` to places with place fields."""
     df = places.withColumns({"_layout": feature_layout(model_features),
                              "_centres": centre_list(model_centroids)})
-    df = df.withColumn("features", model_vector(F.col("_layout")))
-    df = df.withColumn("scaled", scale_vector(F.col("features"), F.col("_layout")))
-    df = df.withColumn("_dist", squared_distances(F.col("scaled"), F.col("_centres")))
-    cluster, dist = nearest_centre(F.col("_dist"), F.col("_centres"))
+    df = df.withColumn("features", model_vector("_layout"))
+    df = df.withColumn("scaled", scale_vector("features", "_layout"))
+    df = df.withColumn("_dist", squared_distances("scaled", "_centres"))
+    cluster, dist = nearest_centre("_dist", "_centres")
     return df.withColumns({"cluster": cluster, "distance": dist}) \
         .drop("_dist", "_layout", "_centres")
 

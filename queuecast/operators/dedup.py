@@ -29,13 +29,22 @@ SNAPSHOT_TIEBREAK = ["category_name", "category_group_code", "address_name",
                      "hourly_visit", "img_url"]
 
 
+_TIEBREAK_ORDER: list[Column] = []
+
+
+def _tiebreak_order() -> list[Column]:
+    if not _TIEBREAK_ORDER:
+        _TIEBREAK_ORDER.extend(F.col(c).asc_nulls_last() for c in SNAPSHOT_TIEBREAK)
+    return _TIEBREAK_ORDER
+
+
 def snapshot_winner_order() -> list[Column]:
     """Crawl row precedence: latest load, then highest rating (NULL lowest), then smallest name.
 
     Needs all crawl columns: the remaining ones make the order total.
     """
     return [F.col("loaded_at").desc(), F.col("rating").desc_nulls_last(),
-            F.col("place_name").asc()] + [F.col(c).asc_nulls_last() for c in SNAPSHOT_TIEBREAK]
+            F.col("place_name").asc(), *_tiebreak_order()]
 
 
 def observation_winner_order() -> list[Column]:

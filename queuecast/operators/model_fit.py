@@ -69,8 +69,8 @@ def scaled_vectors(vectors: DataFrame, scaler: DataFrame) -> DataFrame:
 def _assign(scaled: DataFrame, centres: DataFrame) -> DataFrame:
     c = centres.agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("c")).scalar()
     df = scaled.withColumn("_c", c)
-    df = df.withColumn("_d", squared_distances(F.col("scaled"), F.col("_c")))
-    cluster, dist = nearest_centre(F.col("_d"), F.col("_c"))
+    df = df.withColumn("_d", squared_distances("scaled", "_c"))
+    cluster, dist = nearest_centre("_d", "_c")
     return df.select("id", "scaled", cluster.alias("cluster"), dist.alias("distance"))
 
 

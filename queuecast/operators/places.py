@@ -49,7 +49,7 @@ def with_place_fields(places: DataFrame) -> DataFrame:
     df = df.withColumn("hourly", F.when(F.col("hourly_valid"),
                                         F.from_json("hourly_visit", "array<double>"))
                        .otherwise(hourly.zero_profile()))
-    df = df.select("*", *hourly.hour_columns(F.col("hourly")))
+    df = df.select("*", *hourly.hour_columns("hourly"))
     df = df.select("*", *hourly.daypart_sums())
     return df.withColumns({
         "base_population": scoring.round_half_away(F.col("base_population_raw"), 4, 18),

@@ -52,12 +52,11 @@ def with_recommendations(places: DataFrame, as_of: str | dt.datetime, seed: int)
     """Add the three norms and the three recommendation scores."""
     df = with_queue_estimate(places, as_of, seed)
     df = df.withColumns({
-        "quality_norm": S.saturating_norm(F.col("quality_score"), S.QUALITY_HALF),
-        "visitors_norm": S.saturating_norm(F.col("current_visitors"), S.VISITORS_HALF),
-        "waiting_norm": S.saturating_norm(F.col("waiting"), S.WAITING_HALF),
+        "quality_norm": S.saturating_norm("quality_score", S.QUALITY_HALF),
+        "visitors_norm": S.saturating_norm("current_visitors", S.VISITORS_HALF),
+        "waiting_norm": S.saturating_norm("waiting", S.WAITING_HALF),
     })
     return df.withColumns({
-        name: S.weighted_score(F.col("quality_norm"), F.col("visitors_norm"),
-                               F.col("waiting_norm"), weights)
+        name: S.weighted_score("quality_norm", "visitors_norm", "waiting_norm", weights)
         for name, weights in S.SCORE_WEIGHTS.items()
     })

@@ -110,7 +110,7 @@ def category_one_hot(spark: SparkSession, root: str,
     """Each place's unscaled model input vector in the fitted model's feature order."""
     df = day_places(spark, root, crawl_date).withColumn(
         "_layout", clustering.feature_layout(load(spark, root, "model_features")))
-    return df.select("id", clustering.model_vector(F.col("_layout")).alias("features"))
+    return df.select("id", clustering.model_vector("_layout").alias("features"))
 
 
 def _clustered(spark: SparkSession, root: str, crawl_date) -> DataFrame:

@@ -313,7 +313,7 @@ def test_unseen_category_has_no_one_hot(spark):
                                "over_night int, level2 string")
     df = df.withColumn("_l", F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in f.items()])
                                        for f in layout]))
-    got = {r.id: r.f for r in df.select("id", model_vector(F.col("_l")).alias("f")).collect()}
+    got = {r.id: r.f for r in df.select("id", model_vector("_l").alias("f")).collect()}
     assert got == {1: [2.0, 0.0], 2: [1.0, 1.0]}
 
 
