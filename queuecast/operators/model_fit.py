@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from queuecast.operators.clustering import (CATEGORY_PREFIX, NUMERIC_FEATURES, nearest_centre,
                                             squared_distances)
 
+# Largest category vocabulary the fit accepts: the vocabulary travels to every
+# task as one scalar value, so its size is checked before it is used.
+MAX_CATEGORIES = 20_000
+
 RAW_NUMERIC = ["base_population_raw", "quality_score_raw", "breakfast", "lunch", "dinner",
                "late_night", "over_night"]
 
@@ -90,6 +94,10 @@ def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2,
     several passes) and released before returning.
     """
     spark = places.sparkSession
+    n_categories = places.agg(F.count_distinct("level2")).first()[0]
+    if n_categories > MAX_CATEGORIES:
+        raise ValueError(f"{n_categories} level-2 categories exceed the model's limit of "
+                         f"{MAX_CATEGORIES}; group rare categories before fitting")
     vectors = training_vectors(places)
     scaler = scaler_table(vectors)
     scaler = spark.createDataFrame(scaler.collect(), scaler.schema)  # one row per feature
