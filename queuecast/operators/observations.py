@@ -6,10 +6,10 @@ shuffle and a very busy place costs one partial row per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.functions.time import local_day, local_hour
+from queuecast.functions.time import local_day, local_hour, local_ts
 from queuecast.operators.history import kept_observations
 
 LATE_AFTER_SECONDS = 86400
@@ -74,3 +74,21 @@ def category_hour_waiting(observations: DataFrame, place_categories: DataFrame)
         F.count_distinct("id").alias("places"),
         F.sum("_n").alias("observations"),
         (F.sum("_sum") / F.sum("_n")).alias("avg_waiting"))
+
+
+def weekly_trend(observations: DataFrame) -> DataFrame:
+    """Per place and Seoul week (Monday start): count and mean queue, and the change on the
+    place's previous observed week.
+
+    Observations are aggregated to one row per (place, week) first (map-side
+    combined), so the per-place window that finds the previous week sees one
+    row per week, not the observations.
+    """
+    v = valid_values(observations)
+    week = F.to_date(F.date_trunc("week", local_ts(F.col("calculation_timestamp"))))
+    weekly = v.groupBy("id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg(F.col("waiting").cast("double")).alias("avg_waiting"))
+    prev = F.lag("avg_waiting").over(Window.partitionBy("id").orderBy("week_start"))
+    return weekly.withColumn("prev_avg_waiting", prev) \
+        .withColumn("change", F.col("avg_waiting") - F.col("prev_avg_waiting"))

@@ -73,6 +73,28 @@ def category_hour_waiting(spark: SparkSession, root: str) -> DataFrame:
         "id", category_leaf(F.col("category_name")).alias("category"))
     return O.category_hour_waiting(load(spark, root, "waiting_observations"), categories)
 
+def place_queue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per place and Seoul week: mean queue and its change on the previous observed week."""
+    return O.weekly_trend(load(spark, root, "waiting_observations"))
+
+
+PLACE_QUEUE_TREND_SQL = """
+WITH kept AS (
+  SELECT id, waiting, calculation_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, calculation_timestamp
+                                 ORDER BY ingested_at DESC, waiting DESC NULLS LAST) AS rn
+    FROM waiting_observations) WHERE rn = 1),
+weekly AS (
+  SELECT id,
+         CAST(date_trunc('week', timezone('UTC', calculation_timestamp) + INTERVAL 9 HOUR)
+              AS DATE) AS week_start,
+         count(*) AS observations, CAST(avg(waiting) AS DOUBLE) AS avg_waiting
+  FROM kept WHERE waiting IS NOT NULL AND waiting >= 0 GROUP BY 1, 2)
+SELECT *, lag(avg_waiting) OVER (PARTITION BY id ORDER BY week_start) AS prev_avg_waiting,
+       avg_waiting - lag(avg_waiting) OVER (PARTITION BY id ORDER BY week_start) AS change
+FROM weekly"""
+
+
 CATEGORY_HOUR_WAITING_SQL = f"""
 WITH kept AS (
   SELECT id, waiting, calculation_timestamp FROM (

@@ -18,6 +18,7 @@ CASES = [
     (observations.waiting_hour_profile, observations.WAITING_HOUR_PROFILE_SQL),
     (observations.observation_freshness, observations.OBSERVATION_FRESHNESS_SQL),
     (observations.category_hour_waiting, observations.CATEGORY_HOUR_WAITING_SQL),
+    (observations.place_queue_trend, observations.PLACE_QUEUE_TREND_SQL),
     (places.snapshot_latest_state, places.SNAPSHOT_LATEST_STATE_SQL),
     (places.address_region_city, places.ADDRESS_REGION_CITY_SQL),
     (places.category_levels, places.CATEGORY_LEVELS_SQL),
