@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import decimal
 import json
 import math
 
@@ -240,3 +241,76 @@ def test_search_reply_validation(spark):
     assert got == {1: ("null_body", None, None), 2: ("invalid_json", None, None),
                    3: ("invalid_json", None, None), 4: ("oversized_page", 7, 0),
                    5: ("query_mismatch", 4, 3), 6: (None, 1, 0)}
+
+
+def _hsv_pixel(b, g, r):
+    v, m = max(b, g, r), min(b, g, r)
+    s = 0 if v == 0 else math.floor(255 * (v - m) / v + 0.5)
+    if v == m:
+        hue = 0.0
+    elif v == r:
+        hue = (60 * (g - b) / (v - m)) % 360
+    elif v == g:
+        hue = 120 + 60 * (b - r) / (v - m)
+    else:
+        hue = 240 + 60 * (r - g) / (v - m)
+    return math.floor(hue / 2 + 0.5) % 180, s, v
+
+
+def _python_profile(height, width, channels, data):
+    values = []
+    for i in range(24):
+        x = int((i + 0.5) * width / 24)
+        top = None
+        for y in range(height):
+            o = (y * width + x) * channels
+            h, s, v = _hsv_pixel(data[o], data[o + 1], data[o + 2])
+            if 90 <= h <= 250 and 40 <= s <= 180 and 40 <= v <= 255:
+                top = y
+                break
+        if top is None:
+            values.append(None)
+        else:
+            pct = decimal.Decimal(repr((height - top) / height * 100))
+            values.append(float(pct.quantize(decimal.Decimal("0.1"), decimal.ROUND_HALF_UP)))
+    return values
+
+
+def _python_fill(values):
+    known = [i for i, v in enumerate(values) if v is not None]
+    out = []
+    for i, v in enumerate(values):
+        before = [k for k in known if k <= i]
+        after = [k for k in known if k >= i]
+        if v is not None or not known:
+            out.append(v)
+        elif not before:
+            out.append(values[after[0]])
+        elif not after:
+            out.append(values[before[-1]])
+        else:
+            a, b = before[-1], after[0]
+            out.append(values[a] + (values[b] - values[a]) * (i - a) / (b - a))
+    return out
+
+
+def test_chart_profiles_match_pixel_rules(spark, sf0001):
+    charts = _pdf(spark, sf0001, "chart_images")
+    expected = {r.fetch_id: _python_profile(r.height, r.width, r.n_channels, bytes(r.data))
+                for r in charts.itertuples(index=False)}
+    got = collections.defaultdict(dict)
+    for r in ingest.chart_hourly_profile(spark, sf0001).collect():
+        got[r.fetch_id][r.hour] = r.value
+    assert set(got) == set(expected)
+    for fid, values in expected.items():
+        assert [got[fid][h] for h in range(24)] == values
+    filled = collections.defaultdict(dict)
+    for r in ingest.hourly_gap_fill(spark, sf0001).collect():
+        filled[r.fetch_id][r.hour] = (r.value, r.filled)
+    for fid, values in expected.items():
+        want = _python_fill(values)
+        for h in range(24):
+            value, was_filled = filled[fid][h]
+            assert was_filled == (values[h] is None)
+            assert (value is None and want[h] is None) or math.isclose(value, want[h],
+                                                                       rel_tol=1e-12)
