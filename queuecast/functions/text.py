@@ -43,5 +43,6 @@ def nfc(text: pd.Series) -> pd.Series:
 
 def normalized_name(name: Column) -> Column:
     """Name compared for renames: NFC, trimmed, white space folded, lower case."""
-    folded = F.regexp_replace(nfc(name), r"\s+", " ")
+    # (?U): Unicode white space too (no-break and ideographic spaces).
+    folded = F.regexp_replace(nfc(name), r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(folded, r"^ | $", ""))

@@ -297,7 +297,8 @@ def test_name_change_feed_ignores_form(spark):
     nfd = unicodedata.normalize("NFD", "달빛라멘")
     hist = spark.createDataFrame(
         [(1, "달빛라멘", nfd, dt.date(2024, 1, 8)), (1, "Moon  Bar ", "moon bar", dt.date(2024, 1, 15)),
-         (1, "달빛라멘", "달빛라멘 본점", dt.date(2024, 1, 22)), (1, None, "x", dt.date(2024, 1, 1))],
+         (1, "달빛라멘", "달빛라멘 본점", dt.date(2024, 1, 22)), (1, None, "x", dt.date(2024, 1, 1)),
+         (1, "큰손\u3000국밥", "큰손 국밥", dt.date(2024, 1, 29))],
         "restaurant_id long, prev_name string, new_name string, changed_at date")
     got = history.name_change_feed(hist).collect()
     assert [(r.prev_name, r.new_name) for r in got] == [("달빛라멘", "달빛라멘 본점")]
