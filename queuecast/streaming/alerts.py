@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.schemas import DAG_RUN
-from queuecast.streaming.changelog import ChangeLog, read_stream
+from queuecast.streaming.changelog import ChangeLog, compact_periodically, read_stream
 
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, dag_id string, "
                  "failed_runs bigint")
@@ -19,12 +19,13 @@ WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, dag_id string, "
 
 class FailureWindows:
     def __init__(self, spark: SparkSession, state: str, length: str = "60 minutes",
-                 slide: str = "10 minutes"):
+                 slide: str = "10 minutes", compact_every: int = 100):
         self.spark = spark
         self.windows = ChangeLog(spark, f"{state}/windows", ["window_start", "dag_id"],
                                  WINDOW_SCHEMA)
         self.length, self.slide = length, slide
         self.checkpoint = f"{state}/_checkpoint"
+        self.compact_every = compact_every
 
     def counts(self, runs: DataFrame) -> DataFrame:
         failed = runs.filter((F.col("state") == "failed") & F.col("logical_date").isNotNull())
@@ -35,6 +36,7 @@ class FailureWindows:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.append(batch, batch_id)
+        compact_periodically(batch_id, self.compact_every, self.windows)
 
     def run(self, source: str, files_per_trigger: int = 1) -> None:
         stream = read_stream(self.spark, source, DAG_RUN, files_per_trigger)

@@ -19,7 +19,8 @@ from queuecast.functions.time import ts_literal
 from queuecast.operators import history as H
 from queuecast.operators import places, scoring
 from queuecast.schemas import CRAWL_SNAPSHOTS
-from queuecast.streaming.changelog import ChangeLog, RowLog, read_stream, run_available
+from queuecast.streaming.changelog import (ChangeLog, RowLog, compact_periodically,
+                                             read_stream, run_available)
 
 RATING_SCHEMA = ("rating_history_id string, restaurant_id bigint, prev_rating decimal(3,2), "
                  "new_rating decimal(3,2), changed_at date, rating_diff decimal(4,2)")
@@ -31,7 +32,8 @@ REALTIME_SCHEMA = ("id bigint, current_visitors double, waiting int, rec_quality
 class CrawlHistory:
     """State folders of the crawl stream: raw rows, rating history, realtime versions."""
 
-    def __init__(self, spark: SparkSession, state: str, rescore: dict | None = None):
+    def __init__(self, spark: SparkSession, state: str, rescore: dict | None = None,
+                 compact_every: int = 100):
         self.spark = spark
         self.raw = RowLog(spark, f"{state}/raw", CRAWL_SNAPSHOTS)
         self.ratings = ChangeLog(spark, f"{state}/hist_rating", ["rating_history_id"],
@@ -39,6 +41,7 @@ class CrawlHistory:
         self.realtime = RowLog(spark, f"{state}/realtime", REALTIME_SCHEMA)
         self.rescore = rescore
         self.checkpoint = f"{state}/_checkpoint"
+        self.compact_every = compact_every
 
     def history(self) -> DataFrame:
         """The raw place history: one winning row per (place, crawl day)."""
@@ -66,6 +69,7 @@ class CrawlHistory:
         self.ratings.append(gone.select(*fresh.columns), batch_id, deleted=True)
         if self.rescore is not None:
             self._rescore(batch_id)
+        compact_periodically(batch_id, self.compact_every, self.ratings)
 
     def _rescore(self, batch_id: int) -> None:
         p = self.rescore

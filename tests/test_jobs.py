@@ -144,3 +144,22 @@ def test_typed_write_and_create(spark):
     assert str(store.read("typed").schema["rating"].dataType) == "DecimalType(3,1)"
     with pytest.raises(RuntimeError):
         store.write_typed(df, "typed", {}, mode="errorifexists")
+
+
+def test_change_log_compaction_keeps_current_state(spark):
+    from queuecast.streaming.changelog import ChangeLog
+    log = ChangeLog(spark, fresh_folder(spark, "log"), ["k"], "k long, v string")
+
+    def rows(data):
+        return spark.createDataFrame(data, "k long, v string")
+
+    log.append(rows([(1, "a"), (2, "b"), (3, "c")]), 0)
+    log.append(rows([(2, "b2")]), 1)
+    log.append(rows([(3, "c")]), 1, deleted=True)
+    before = _rows(log.current())
+    log.compact()
+    assert _rows(log.current()) == before == [(1, "a"), (2, "b2")]
+    assert log.entries().count() == 2
+    log.append(rows([(1, "a3")]), 2)
+    log.append(rows([(1, "a3")]), 2)  # a replayed batch appends the same entry again
+    assert _rows(log.current()) == [(1, "a3"), (2, "b2")]
