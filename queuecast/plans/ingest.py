@@ -51,6 +51,11 @@ def district_distinct_places_approx(spark: SparkSession, root: str) -> DataFrame
     return S.district_distinct_places(load(spark, root, "search_responses"))
 
 
+def search_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl run: the district-category queries that found no restaurant on any kept page."""
+    return S.coverage_gaps(load(spark, root, "search_responses"))
+
+
 def search_response_validate(spark: SparkSession, root: str) -> DataFrame:
     """Per stored reply: quarantine reason, document count and documents without an id."""
     return S.validate_responses(load(spark, root, "search_responses"))

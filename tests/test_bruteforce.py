@@ -314,3 +314,46 @@ def test_chart_profiles_match_pixel_rules(spark, sf0001):
             assert was_filled == (values[h] is None)
             assert (value is None and want[h] is None) or math.isclose(value, want[h],
                                                                        rel_tol=1e-12)
+
+
+def _python_kept_pages(responses):
+    """Kept pages per query by the paging rules, from raw reply rows."""
+    by_query = collections.defaultdict(list)
+    for r in responses.itertuples(index=False):
+        try:
+            body = json.loads(r.body) if r.body else None
+        except ValueError:
+            body = None
+        docs = body.get("documents") if isinstance(body, dict) else None
+        docs = docs if isinstance(docs, list) else None
+        meta = body.get("meta") if isinstance(body, dict) else None
+        is_end = isinstance(meta, dict) and meta.get("is_end") is True
+        by_query[(r.run_id, r.district_idx, r.category_idx)].append((r.page, docs, is_end))
+    kept = {}
+    for key, pages in by_query.items():
+        out = []
+        for page, docs, is_end in sorted(pages, key=lambda p: p[0]):
+            if not docs:
+                break
+            out.append(docs)
+            if is_end:
+                break
+        kept[key] = out
+    return kept
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_search_coverage_gaps_match_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    responses = _pdf(spark, root, "search_responses")
+    expected = set()
+    for key, pages in _python_kept_pages(responses).items():
+        docs = [d for page in pages for d in page]
+        restaurants = sum(1 for d in docs if isinstance(d, dict)
+                          and d.get("category_group_code") == "FD6"
+                          and str(d.get("id", "")).strip().lstrip("+-").isdigit())
+        if restaurants == 0:
+            expected.add((*key, len(pages), len(docs)))
+    got = {(r.run_id, r.district_idx, r.category_idx, r.kept_pages, r.documents)
+           for r in ingest.search_coverage_gaps(spark, root).collect()}
+    assert got == expected
