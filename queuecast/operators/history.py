@@ -90,17 +90,21 @@ def change_events(observations: DataFrame) -> DataFrame:
         F.col("calculation_timestamp").alias("measured_at"))
 
 
-def last_observation_before(observations: DataFrame, mark: Column) -> DataFrame:
-    """Per place, its winning observation at the latest instant at or before ``mark``.
+def last_observations(observations: DataFrame) -> DataFrame:
+    """Per place, its kept observation at its latest instant.
 
     An aggregate, so map-side partial aggregation absorbs skewed places.
     """
-    old = observations.filter(F.col("calculation_timestamp") <= mark)
-    best = old.groupBy("id").agg(F.max_by(F.struct("waiting", "calculation_timestamp",
-                                                   "ingested_at"), _winner_order()).alias("_b"))
+    best = observations.groupBy("id").agg(F.max_by(
+        F.struct("waiting", "calculation_timestamp", "ingested_at"), _winner_order()).alias("_b"))
     return best.select("id", "_b.waiting", "_b.calculation_timestamp", "_b.ingested_at")
 
 
+def last_observation_before(observations: DataFrame, mark: Column) -> DataFrame:
+    """Per place, its kept observation at the latest instant at or before ``mark``."""
+    return last_observations(observations.filter(F.col("calculation_timestamp") <= mark))
+
+
 def change_events_after(observations: DataFrame, mark: Column) -> DataFrame:
     """Events later than ``mark``, seeding each place with its last observation at the mark."""
     cols = ["id", "waiting", "calculation_timestamp", "ingested_at"]
