@@ -11,6 +11,7 @@ of the places nearest to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -103,12 +104,15 @@ def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2,
     scaler = spark.createDataFrame(scaler.collect(), scaler.schema)  # one row per feature
     scaled = scaled_vectors(vectors, scaler).withColumn("v", array_to_vector("scaled")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
-    for seed in seeds:
+    def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v").fit(scaled)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [c.tolist() for c in model.clusterCenters()])
+        return model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]
+
+    # The seeds are independent small jobs; submitting them together overlaps
+    # their scheduling overhead. Ties in cost go to the earliest seed.
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        fits = list(pool.map(fit, seeds))
+    best = min(fits, key=lambda f: f[0])
     schema = "cluster int, center array<double>"
     current = dict(enumerate(best[1]))
     data = scaled.select("id", "scaled")
