@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,22 +82,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (for Arrow-batched Python steps).
 
-    Clusters usually pass the package with ``--py-files``; this zips the
-    installed package into a fresh folder under the checkpoint root and adds
-    it once per session.
+    Zips the installed package on the submitting machine once per session;
+    Spark copies the archive to every executor, like ``--py-files`` does.
     """
-    import os
-    import shutil
-
     if spark.conf.get("queuecast.shipped", "false") == "true":
         return
-    if not (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir()):
-        return  # no shared folder: rely on --py-files or an installed package
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = fresh_folder(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    archive = shutil.make_archive(f"{folder}/queuecast", "zip",
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='queuecast-')}/queuecast", "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
