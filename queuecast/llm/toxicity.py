@@ -29,7 +29,7 @@ STRIDE_WORDS = 24
 SAMPLE_PER_LABEL = 1_000  # labelled documents read for training, of each label
 WORD_ROWS, TRIPLE_ROWS = 8_192, 8_192
 WORD_SIZE, TRIPLE_SIZE, HIDDEN = 4, 8, 8
-EPOCHS = 4
+TRAINING_STEPS, BATCH = 260, 32
 SEED = 7
 BLOCK_BYTES = 60_000  # text scored at once
 
@@ -77,7 +77,7 @@ class ToxicityModel:
 
         size = WORD_SIZE + TRIPLE_SIZE
         self.p = {"word": normal(WORD_ROWS, WORD_SIZE, scale=0.05),
-                  "triple": normal(TRIPLE_ROWS + 1, TRIPLE_SIZE, scale=0.3),
+                  "triple": normal(TRIPLE_ROWS + 1, TRIPLE_SIZE, scale=0.05),
                   "attend": normal(2 * HIDDEN), "out": normal(2 * HIDDEN),
                   "bias": np.full(1, -1, np.float32)}
         for way in "fb":
@@ -187,42 +187,40 @@ def score_texts(model: ToxicityModel, texts: list[bytes]) -> np.ndarray:
     return np.maximum.reduceat(scores, np.flatnonzero(np.diff(document, prepend=-1))).astype(float)
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, seed: int = SEED) -> ToxicityModel:
+def train(texts: list[bytes], labels: np.ndarray, steps: int = TRAINING_STEPS, seed: int = SEED) -> ToxicityModel:
     """Fit by Adam; each document's error goes to its windows in proportion to how toxic they look."""
     model, rng = ToxicityModel(seed), np.random.default_rng(seed)
     first = {k: np.zeros_like(v) for k, v in model.p.items()}
     second = {k: np.zeros_like(v) for k, v in model.p.items()}
-    step, batch = 0, 32
-    total = epochs * -(-len(texts) // batch)
-    for epoch in range(epochs):
-        order = rng.permutation(len(texts))
-        for start in range(0, len(order), batch):
-            chosen = order[start:start + batch]
-            inside, starts, words, triples, document, at, mask = _prepared([texts[i] for i in chosen])
-            if not len(starts):
-                continue
-            x = model.inputs(starts, words, triples, inside)
-            scores, kept = model.forward(x, at, mask)
-            # A toxic document needs one toxic window, a clean one none: noisy-or early
-            # on shares the signal among windows, later the worst window carries it.
-            sharp = 1 + 3 * epoch / epochs
-            share = np.exp(sharp * np.log(scores / (1 - scores + 1e-6) + 1e-6))
-            share /= np.bincount(document, share)[document] + 1e-9
-            truth = labels[chosen][document]
-            error = np.where(truth == 1, share * (scores - 1), scores * 0.5 * (share + 0.1)).astype(np.float32)
-            grads, to_x = model.gradients(x, at, kept, error / batch)
-            grads["word"] = _scattered(words, to_x[:, :WORD_SIZE], WORD_ROWS)
-            lengths = np.add.reduceat(inside.astype(np.float32), starts)
-            owner = np.cumsum(np.bincount(starts, minlength=len(inside))) - 1
-            spread = (to_x[:, WORD_SIZE:] / lengths[:, None])[owner[inside]]
-            grads["triple"] = _scattered(triples[inside], spread, TRIPLE_ROWS + 1)
-            step += 1
-            rate = 0.02 * (1 - step / (total + 1))
-            for name, grad in grads.items():
-                first[name] += 0.1 * (grad - first[name])
-                second[name] += 0.01 * (grad * grad - second[name])
-                model.p[name] -= (rate * first[name] / (1 - 0.9**step)
-                                  / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+    groups = [group for label in (0, 1) if len(group := np.flatnonzero(labels == label))]
+    if not groups:
+        return model
+    for step in range(1, steps + 1):
+        chosen = np.concatenate([rng.choice(group, BATCH // len(groups)) for group in groups])
+        inside, starts, words, triples, document, at, mask = _prepared([texts[i] for i in chosen])
+        if not len(starts):
+            continue
+        x = model.inputs(starts, words, triples, inside)
+        scores, kept = model.forward(x, at, mask)
+        # A toxic document needs one toxic window, a clean one none: noisy-or early
+        # on shares the signal among windows, later the worst window carries it.
+        sharp = 1 + 3 * step / steps
+        share = np.exp(sharp * np.log(scores / (1 - scores + 1e-6) + 1e-6))
+        share /= np.bincount(document, share)[document] + 1e-9
+        truth = labels[chosen][document]
+        error = np.where(truth == 1, share * (scores - 1), scores * 0.5 * (share + 0.1)).astype(np.float32)
+        grads, to_x = model.gradients(x, at, kept, error / BATCH)
+        grads["word"] = _scattered(words, to_x[:, :WORD_SIZE], WORD_ROWS)
+        lengths = np.add.reduceat(inside.astype(np.float32), starts)
+        owner = np.cumsum(np.bincount(starts, minlength=len(inside))) - 1
+        spread = (to_x[:, WORD_SIZE:] / lengths[:, None])[owner[inside]]
+        grads["triple"] = _scattered(triples[inside], spread, TRIPLE_ROWS + 1)
+        rate = 0.02 * (1 - step / (steps + 1))
+        for name, grad in grads.items():
+            first[name] += 0.1 * (grad - first[name])
+            second[name] += 0.01 * (grad * grad - second[name])
+            model.p[name] -= (rate * first[name] / (1 - 0.9**step)
+                              / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
     return model
 
 
