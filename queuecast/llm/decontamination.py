@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from queuecast.llm.rows import record_batches
 from queuecast.plans.common import load
 
-Q = 12
-EDIT_SHARE = 0.06  # edits allowed per passage character
+Q = 10  # at least 8
+EDIT_SHARE = 0.08  # edits allowed per passage character
 PASSAGE_CHARS = 240
 # Benchmark text searched in one pass over the documents; a larger benchmark
 # takes several passes, so what is broadcast stays below this size.
@@ -50,7 +50,7 @@ def qgram_hashes(data: np.ndarray) -> np.ndarray:
         four |= data[shift:len(data) - 3 + shift].astype(np.uint64) << np.uint64(8 * shift)
     count = len(data) - Q + 1
     mixed = (four[:count] | four[4:4 + count] << np.uint64(32)) * _MIX
-    return (mixed ^ (mixed >> np.uint64(29)) ^ four[8:8 + count]) * _MIX
+    return (mixed ^ (mixed >> np.uint64(29)) ^ four[Q - 4:Q - 4 + count]) * _MIX
 
 
 def passages(items: list[tuple[object, str]]) -> list[tuple[object, bytes]]:
