@@ -18,6 +18,11 @@ DAYPARTS = {
 }
 
 
+# A JSON number, and a JSON list of exactly one number per hour.
+NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+PROFILE_TEXT = rf"^\s*\[\s*{NUMBER}(?:\s*,\s*{NUMBER}){{{HOURS - 1}}}\s*\]\s*$"
+
+
 def zero_profile() -> Column:
     return F.array_repeat(F.lit(0.0), HOURS)
 
@@ -25,7 +30,7 @@ def zero_profile() -> Column:
 def profile_is_valid(text: Column) -> Column:
     """True when ``text`` is a JSON array of exactly 24 finite numbers in [0, 100]."""
     arr = F.from_json(text, "array<double>")
-    shaped = text.rlike(r"^\s*\[[\s\S]*\]\s*$")
+    shaped = text.rlike(PROFILE_TEXT)
     in_range = F.forall(
         arr, lambda v: v.isNotNull() & ~F.isnan(v) & (v >= 0.0) & (v <= 100.0))
     return F.coalesce(shaped & (F.size(arr) == HOURS) & in_range, F.lit(False))

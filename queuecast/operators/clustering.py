@@ -56,9 +56,14 @@ def scale_vector(vector: str, layout: str) -> Column:
 
 
 def squared_distances(scaled: str, centres: str) -> Column:
-    """Squared Euclidean distance of the ``scaled`` vector to every centre."""
-    return F.expr(f"transform(`{centres}`, c -> aggregate(zip_with(c.center, `{scaled}`, "
-                  f"(a, b) -> (a - b) * (a - b)), 0.0D, (acc, v) -> acc + v))")
+    """Squared Euclidean distance of the ``scaled`` vector to every centre.
+
+    A centre whose length is not the number of features stops the job.
+    """
+    return F.expr(f"transform(`{centres}`, c -> IF(size(c.center) = size(`{scaled}`), "
+                  f"aggregate(zip_with(c.center, `{scaled}`, "
+                  f"(a, b) -> (a - b) * (a - b)), 0.0D, (acc, v) -> acc + v), "
+                  f"CAST(raise_error('a cluster centre does not match the model features') AS DOUBLE)))")
 
 
 def nearest_centre(distances: str, centres: str) -> tuple[Column, Column]:

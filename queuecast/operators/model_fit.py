@@ -88,7 +88,7 @@ def _means(assigned: DataFrame) -> DataFrame:
 
 
 def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2, 3),
-                 max_iter: int = 100, polish_steps: int = 20) -> FittedModel:
+                 max_iter: int = 100, polish_steps: int = 200) -> FittedModel:
     """Fit scaler and k-means centres over ``places`` (rows with place fields).
 
     The scaled vectors are persisted for the iterative fit (k-means makes
@@ -124,6 +124,8 @@ def fit_clusters(places: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2,
         current.update(means)
         if moved < 1e-12:
             break
+    else:
+        raise RuntimeError(f"cluster centres still move after {polish_steps} steps")
     centres = spark.createDataFrame(sorted(current.items()), schema)
     assigned = _assign(data, centres)
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),

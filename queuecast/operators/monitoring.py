@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from queuecast.functions.time import format_local_time, ts_literal
 from queuecast.operators.ranking import global_position
 
-BULLET = "•"
 SECTIONS = ["failed_runs", "failed_tasks", "long_running"]
 
 
@@ -43,19 +42,15 @@ def long_running_runs(dag_run: DataFrame, as_of: dt.datetime, minutes: int = 30)
 
 def alert_lines(runs: DataFrame, tasks: DataFrame, slow: DataFrame) -> DataFrame:
     """Alert digest lines: one per input row, in three sections, times in Seoul time."""
-    def tick(text: str) -> F.Column:
-        return F.lit(f"{BULLET} `") if text == "open" else F.lit("`")
-
     a = runs.select(F.lit("failed_runs").alias("section"), F.col("position").alias("line_no"),
-                    F.concat(tick("open"), F.col("dag_id"), tick("close"), F.lit(" @ "),
-                             format_local_time(F.col("logical_date"))).alias("line"))
+                    F.format_string("• `%s` @ %s", "dag_id", format_local_time(F.col("logical_date")))
+                    .alias("line"))
     b = tasks.select(F.lit("failed_tasks").alias("section"), F.col("position").alias("line_no"),
-                     F.concat(tick("open"), F.col("dag_id"), F.lit("."), F.col("task_id"),
-                              tick("close"), F.lit(" @ "),
-                              format_local_time(F.col("start_date"))).alias("line"))
+                     F.format_string("• `%s.%s` @ %s", "dag_id", "task_id",
+                                     format_local_time(F.col("start_date"))).alias("line"))
     c = slow.select(F.lit("long_running").alias("section"), F.col("position").alias("line_no"),
-                    F.concat(tick("open"), F.col("dag_id"), tick("close"), F.lit(" (시작: "),
-                             format_local_time(F.col("start_date")), F.lit(")")).alias("line"))
+                    F.format_string("• `%s` (시작: %s)", "dag_id", format_local_time(F.col("start_date")))
+                    .alias("line"))
     return a.unionByName(b).unionByName(c)
 
 

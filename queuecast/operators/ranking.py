@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuecast.session import ensure_checkpoint_dir
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
@@ -18,6 +20,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     range locally, numbers rows inside each range from their monotonically
     increasing id, and adds the row count of all earlier ranges. Only one
     row per range reaches the small offsets table, which is broadcast back.
+    The ranges are written out once: each evaluation samples its own range
+    bounds, so counts and rows must come from the same one.
 
     ``order`` must be total (end in a unique column) for positions to be stable.
     """
@@ -29,6 +33,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     # The id is (partition index << 33) + row index within the partition.
     ranged = ranged.withColumn(
         "_local", F.col("_row_id") - F.shiftleft(F.col("_range").cast("long"), 33) + 1)
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0))

@@ -84,26 +84,27 @@ def refresh_history(spark: SparkSession, store: TableStore, observations: DataFr
                     snapshots: DataFrame) -> dict[str, bool]:
     """Advance the four history tables past their high-water marks; returns tables changed.
 
-    Queue events: observations later than the last instant already read
-    (kept with each place's last observation in ``waiting_last_observation``),
-    each place seeded with that last observation, so old observations are
-    never rescanned; events are merged on ``event_id``. Daily summary:
+    Queue events: observations later than the latest stored ``measured_at``,
+    each place seeded with its last observation up to then (kept in
+    ``waiting_last_observation``), so old observations are never rescanned and
+    late ones after that event still count; events are merged on ``event_id``. Daily summary:
     whole Seoul days from the last stored day on, recomputed from the stored
     events. Rating and name history: crawl days later than the stored maximum
     ``changed_at``, each place seeded with its last stored row, so increments
     equal one full build when crawls arrive in time order.
     """
     changed = {}
-    read_mark = ts_literal(_mark(store, LAST_OBSERVATION_TABLE, "calculation_timestamp",
-                                 EVENT_FLOOR))
+    read_mark = ts_literal(_mark(store, "fact_waiting_event", "measured_at", EVENT_FLOOR))
     new = observations.select(*OBSERVATION_COLUMNS) \
         .filter(F.col("calculation_timestamp") > read_mark)
     rows = new.unionByName(store.read(LAST_OBSERVATION_TABLE).select(*OBSERVATION_COLUMNS)) \
         if store.exists(LAST_OBSERVATION_TABLE) else new
     events = H.change_events(rows).filter(F.col("measured_at") > read_mark)
     changed["fact_waiting_event"] = store.merge(events, "fact_waiting_event", ["event_id"])
-    if not new.isEmpty():
-        store.publish(H.last_observations(rows), LAST_OBSERVATION_TABLE)
+    if changed["fact_waiting_event"]:
+        stored = ts_literal(_mark(store, "fact_waiting_event", "measured_at", EVENT_FLOOR))
+        seeds = rows.filter(F.col("calculation_timestamp") <= stored)
+        store.publish(H.last_observations(seeds), LAST_OBSERVATION_TABLE)
 
     changed["fact_waiting_daily_snapshot"] = False
     daily_missing = not store.exists("fact_waiting_daily_snapshot")
