@@ -170,12 +170,13 @@ def test_model_checks(spark, sf001):
 
 def test_cluster_fit_is_a_lloyd_fixed_point(spark, sf001):
     import numpy as np
-    from queuecast.operators.model_fit import fit_clusters, scaled_vectors, training_vectors
+    from queuecast.operators.clustering import assign_clusters
+    from queuecast.operators.model_fit import fit_clusters
     day = places.day_places(spark, sf001)
     model = fit_clusters(day, k=5)
     centres = {r.cluster: np.array(r.center) for r in model.centroids.collect()}
     sizes = {r.cluster: r.size for r in model.sizes.collect()}
-    x = np.array([r.scaled for r in scaled_vectors(training_vectors(day), model.features)
+    x = np.array([r.scaled for r in assign_clusters(day, model.features, model.centroids)
                   .orderBy("id").collect()])
     ids = sorted(centres)
     d = np.stack([((x - centres[c]) ** 2).sum(axis=1) for c in ids], axis=1)
@@ -187,6 +188,35 @@ def test_cluster_fit_is_a_lloyd_fixed_point(spark, sf001):
     assert math.isclose(model.wcss, float(d.min(axis=1).sum()), rel_tol=1e-9)
 
 
+def test_cluster_fit_takes_many_categories(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from queuecast.operators.clustering import FEATURE_SOURCES
+    from queuecast.operators.model_fit import fit_clusters
+    n, kinds = 24_000, 21_000
+    made_up = spark.range(n).select("id", F.format_string("k%05d", F.col("id") % kinds).alias("level2"), *[
+        ((F.col("id") * (i + 3)) % (11 + i)).cast("double").alias(name)
+        for i, name in enumerate(FEATURE_SOURCES.values())])
+    model = fit_clusters(made_up, k=3, seeds=(1,))
+    offset, scale = np.array([(r.offset, r.scale) for r in model.features.orderBy("position").collect()]).T
+    rows = model.sizes.orderBy("cluster").collect()
+    centres, ids = np.array([r.center for r in rows]), np.arange(n)
+    numbers = np.stack([(ids * (i + 3)) % (11 + i) for i in range(7)], axis=1)
+    assert len(scale) == 7 + kinds
+    assert np.allclose(offset[:7], numbers.mean(axis=0)) and np.allclose(scale[:7], numbers.std(axis=0))
+    numbers, kind = (numbers - offset[:7]) / scale[:7], 7 + ids % kinds
+    absent, step = -offset / scale, 1 / scale[kind]  # scaled value of an absent category, and the rise to 1
+    apart = np.stack([((numbers - c[:7]) ** 2).sum(axis=1) + ((absent - c)[7:] ** 2).sum()
+                      + 2 * step * (absent - c)[kind] + step ** 2 for c in centres], axis=1)
+    nearest = apart.argmin(axis=1)
+    for c, row in enumerate(rows):
+        mine = nearest == c
+        assert row.size == mine.sum() > 0
+        share = np.bincount(kind[mine], minlength=7 + kinds)[7:] / mine.sum()
+        assert np.allclose(numbers[mine].mean(axis=0), centres[c, :7], atol=1e-6)
+        assert np.allclose((share - offset[7:]) / scale[7:], centres[c, 7:], atol=1e-6)
+
+
 def test_top_places_and_region_stats_match_python(spark, sf001):
     search = serving.map_search(spark, sf001).toPandas()
     top = serving.top_places_per_region(spark, sf001).toPandas()
