@@ -38,13 +38,17 @@ def _tiebreak_order() -> list[Column]:
     return _TIEBREAK_ORDER
 
 
+def snapshot_precedence() -> list[Column]:
+    """Crawl row precedence as far as it decides rating and name."""
+    return [F.col("loaded_at").desc(), F.col("rating").desc_nulls_last(), F.col("place_name").asc()]
+
+
 def snapshot_winner_order() -> list[Column]:
     """Crawl row precedence: latest load, then highest rating (NULL lowest), then smallest name.
 
     Needs all crawl columns: the remaining ones make the order total.
     """
-    return [F.col("loaded_at").desc(), F.col("rating").desc_nulls_last(),
-            F.col("place_name").asc(), *_tiebreak_order()]
+    return [*snapshot_precedence(), *_tiebreak_order()]
 
 
 def observation_winner_order() -> list[Column]:

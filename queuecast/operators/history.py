@@ -17,7 +17,7 @@ from queuecast.functions.keys import surrogate_key
 from queuecast.functions.text import normalized_name
 from queuecast.functions.time import local_day, utc_text
 from queuecast.operators.dedup import keep_first, observation_winner_order, \
-    snapshot_winner_order
+    snapshot_precedence
 
 EVENT_COLUMNS = ["event_id", "restaurant_id", "waiting_count", "measured_at"]
 DAILY_COLUMNS = ["snapshot_date", "restaurant_id", "avg_waiting", "max_waiting",
@@ -133,7 +133,8 @@ def busiest_days(daily: DataFrame, k: int = 10) -> DataFrame:
 
 def kept_crawl_rows(snapshots: DataFrame) -> DataFrame:
     """One crawl row per (place, crawl day), rating as decimal(3,2)."""
-    kept = keep_first(snapshots, ["id", "update_time"], snapshot_winner_order())
+    rows = snapshots.select("id", "place_name", "rating", "update_time", "loaded_at")
+    kept = keep_first(rows, ["id", "update_time"], snapshot_precedence())
     return kept.select("id", "place_name", "rating", "update_time", "loaded_at",
                        F.round("rating", 2).cast("decimal(3,2)").alias("rating2"))
 

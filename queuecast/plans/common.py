@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuecast.operators.clustering import require_valid_model
 from queuecast.session import ship_package, use_utc
 from queuecast.sources.tables import read_table
 
@@ -28,3 +29,10 @@ def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     use_utc(spark)
     ship_package(spark)
     return read_table(spark, root, name, *columns)
+
+
+def fitted_model_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The tables model_features and model_centroids; a failed check stops the job."""
+    features, centroids = load(spark, root, "model_features"), load(spark, root, "model_centroids")
+    require_valid_model(features, centroids)
+    return features, centroids

@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.functions.time import local_midnight, ts_literal
+from queuecast.functions.time import local_day, local_midnight, ts_literal
 from queuecast.operators import history as H
 from queuecast.plans.common import TIEBREAK_SQL, load
-from queuecast.session import fresh_folder
+from queuecast.session import ensure_checkpoint_dir, fresh_folder
 from queuecast.sources.store import TableStore
 
 # Marks used before a table has any rows.
@@ -125,6 +125,29 @@ def refresh_history(spark: SparkSession, store: TableStore, observations: DataFr
     return changed
 
 
+def repair_waiting_history(store: TableStore, observations: DataFrame) -> bool:
+    """Correct stored queue events that late observations made wrong; True if any was.
+
+    Compares the stored events with those of all observations, applies the
+    difference, summarises the touched Seoul days anew, and renews each place's
+    last observation, from which ``refresh_history`` goes on.
+    """
+    ensure_checkpoint_dir(store.spark)
+    repair = H.event_diff(H.change_events(observations), store.read("fact_waiting_event")).checkpoint()
+    if repair.isEmpty():
+        return False
+    store.publish(H.apply_event_repair(store.read("fact_waiting_event"), repair), "fact_waiting_event")
+    events, daily = store.read("fact_waiting_event"), store.read("fact_waiting_daily_snapshot")
+    days = repair.select(local_day(F.col("measured_at")).alias("snapshot_date")).distinct()
+    touched = H.daily_waiting(events).join(days, "snapshot_date", "left_semi")
+    store.publish(daily.join(days, "snapshot_date", "left_anti").unionByName(touched),
+                  "fact_waiting_daily_snapshot")
+    stored = ts_literal(_mark(store, "fact_waiting_event", "measured_at", EVENT_FLOOR))
+    seeds = observations.select(*OBSERVATION_COLUMNS).filter(F.col("calculation_timestamp") <= stored)
+    store.publish(H.last_observations(seeds), LAST_OBSERVATION_TABLE)
+    return True
+
+
 def _history_seeds(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
     """Each place's last stored history row as (id, update_time, rating2, place_name)."""
     schema = "id bigint, update_time date, rating2 decimal(3,2), place_name string"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.time import ts_literal
 from queuecast.operators import clustering, places, scoring
 from queuecast.plans.common import (AS_OF, CRAWL_DATE, PREVIOUS_CRAWL_DATE, SEED, TIEBREAK_SQL,
-                                    load)
+                                    fitted_model_tables, load)
 from queuecast.schemas import HOUR_COLUMNS
 
 
@@ -109,14 +109,13 @@ def category_one_hot(spark: SparkSession, root: str,
                      crawl_date: str | dt.date = CRAWL_DATE) -> DataFrame:
     """Each place's unscaled model input vector in the fitted model's feature order."""
     df = day_places(spark, root, crawl_date).withColumn(
-        "_layout", clustering.feature_layout(load(spark, root, "model_features")))
+        "_layout", clustering.feature_layout(fitted_model_tables(spark, root)[0]))
     return df.select("id", clustering.model_vector("_layout").alias("features"))
 
 
 def _clustered(spark: SparkSession, root: str, crawl_date) -> DataFrame:
     return clustering.assign_clusters(day_places(spark, root, crawl_date),
-                                      load(spark, root, "model_features"),
-                                      load(spark, root, "model_centroids"))
+                                      *fitted_model_tables(spark, root))
 
 
 def cluster_assignment(spark: SparkSession, root: str,

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from queuecast.functions.hourly import profile_is_valid
-from queuecast.operators.clustering import squared_distances
+from queuecast.operators.clustering import ModelCheckFailed, squared_distances
 from queuecast.operators.ranking import global_position
 from queuecast.operators.search import parse_body
-from queuecast.plans import history
+from queuecast.plans import history, places, serving
 from queuecast.plans.common import load
 from queuecast.session import fresh_folder
 from queuecast.sources.store import TableStore
@@ -54,6 +55,17 @@ def test_centre_of_the_wrong_length_stops_the_job(spark):
         rows.select(squared_distances("x", "centres")).collect()
 
 
+@pytest.mark.parametrize("query", [places.cluster_assignment, places.category_one_hot, places.static_features,
+                                   serving.map_search], ids=lambda q: q.__name__)
+def test_jobs_stop_on_a_bad_model(spark, sf0001, tmp_path, query):
+    for table in ("crawl_snapshots", "model_features"):
+        os.symlink(f"{sf0001}/{table}.parquet", tmp_path / f"{table}.parquet")
+    (load(spark, sf0001, "model_centroids").withColumn("center", F.slice("center", 1, 3))
+     .write.parquet(str(tmp_path / "model_centroids.parquet")))
+    with pytest.raises(ModelCheckFailed, match="center_lengths"):
+        query(spark, str(tmp_path))
+
+
 def test_late_observation_after_the_last_event_is_kept(spark, odd):
     def at(hour):
         return dt.datetime(2024, 3, 1, hour)

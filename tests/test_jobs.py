@@ -65,6 +65,22 @@ def test_late_repair_rebuilds_full_events(spark, sf001):
     assert repair.count() > 0
 
 
+def test_repair_job_mends_the_stored_history(spark, odd):
+    obs = load(spark, odd, "waiting_observations")
+    snaps = load(spark, odd, "crawl_snapshots").limit(0)
+    # Every fifth observation arrives only after the first run.
+    early = obs.filter(F.xxhash64("id", "calculation_timestamp") % 5 != 0)
+    store = _store(spark, "repair")
+    history.refresh_history(spark, store, early, snaps)
+    full = H.change_events(obs)
+    assert _rows(store.read("fact_waiting_event")) != _rows(full)
+    assert history.repair_waiting_history(store, obs)
+    assert _rows(store.read("fact_waiting_event")) == _rows(full)
+    assert _rows(store.read("fact_waiting_daily_snapshot")) == _rows(H.daily_waiting(full))
+    assert not history.repair_waiting_history(store, obs)
+    assert not history.refresh_history(spark, store, obs, snaps)["fact_waiting_event"]
+
+
 def test_csv_snapshot_round_trip(spark):
     # Text values below are made up for the test.
     rows = [(1, 'a, "quoted"\nname', "", None, "가 > 나", " ", None, 126.12345678901234,

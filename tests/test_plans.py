@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from queuecast.plans import history, monitoring, observations, places, serving
+from queuecast.plans import history, ingest, monitoring, observations, places, serving
 
 
 def _plan(df) -> str:
@@ -43,6 +43,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert schemas == ["struct<dag_id:string,task_id:string,state:string,duration:double>"]
 
 
+def test_whole_pages_are_not_shuffled(spark, sf001):
+    plan = _formatted(spark, ingest.place_detail_extract(spark, sf001))
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", plan)
+    assert exchanges and not any("html#" in columns for columns in exchanges)
+
+
 def test_change_events_shuffle_observations_once(spark, sf001):
     plan = _plan(history.waiting_change_events(spark, sf001))
     assert plan.count("REPARTITION_BY_COL") == 1
