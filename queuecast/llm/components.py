@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from queuecast.llm.rows import checkpointed
 
 
+def _is_settled(stars: DataFrame) -> bool:
+    """Whether every node has one root and no root has a root of its own."""
+    ends = (stars.select("node", F.lit(1).alias("links"), F.lit(0).alias("is_root"))
+            .unionByName(stars.select(F.col("root").alias("node"), F.lit(0).alias("links"),
+                                      F.lit(1).alias("is_root"))))
+    return (ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("is_root").alias("is_root"))
+            .where("links + is_root > 1").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in ``links`` (columns a, b, both long).
 
@@ -21,9 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = checkpointed(links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    state = None
-    while (now := stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root") % 2**32)).first()) != state:
-        state = now
+    while not _is_settled(stars):
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         # Written out before the join, so that a node with very many links can
         # be split over tasks when it is joined back.

@@ -197,13 +197,13 @@ def fingerprint_groups(fingerprints: DataFrame, reach: int = MAX_BITS) -> DataFr
     """(fingerprint, root) for the distinct fingerprints of a column; linked ones share the root."""
     prints = checkpointed(fingerprints.select("fingerprint").distinct())
     linked = linked_fingerprints(prints, reach)
-    return checkpointed(prints.join(linked, prints["fingerprint"] == linked["node"], "left")
-                        .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+    return (prints.join(linked, prints["fingerprint"] == linked["node"], "left")
+            .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")))
 
 
 def grouped(fingerprints: DataFrame, reach: int = MAX_BITS) -> DataFrame:
     """Add ``component_id``, the smallest doc_id reachable over links, to (doc_id, fingerprint) rows."""
-    roots = fingerprint_groups(fingerprints, reach)
+    roots = checkpointed(fingerprint_groups(fingerprints, reach))
     first = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     smallest = (first.join(roots, "fingerprint").groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = checkpointed(roots.join(smallest, "root").select("fingerprint", "component_id"))
