@@ -236,3 +236,27 @@ def apply_event_repair(events: DataFrame, repair: DataFrame) -> DataFrame:
     untouched = events.join(repair.select("event_id"), "event_id", "left_anti")
     added = repair.filter(F.col("action") != "delete").select(*EVENT_COLUMNS)
     return untouched.select(*EVENT_COLUMNS).unionByName(added)
+
+
+def daily_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Daily summaries that differ between two versions, with old and new values.
+
+    Averages within 1e-9 of each other, relatively, are equal.
+    """
+    key = ["snapshot_date", "restaurant_id"]
+    figures = {"avg_waiting": "avg_waiting", "max_waiting": "max_waiting",
+               "waiting_event_count": "event_count"}
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*key, *[F.col(c).alias(f"{name}_{short}") for c, short in figures.items()])
+
+    a, b = F.col("old_avg_waiting"), F.col("new_avg_waiting")
+    same_average = a.eqNullSafe(b) | F.coalesce(
+        F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+    same = (same_average & F.col("old_max_waiting").eqNullSafe(F.col("new_max_waiting"))
+            & F.col("old_event_count").eqNullSafe(F.col("new_event_count")))
+    action = (F.when(F.col("old_event_count").isNull(), "insert")
+              .when(F.col("new_event_count").isNull(), "delete").otherwise("update"))
+    return side(old, "old").join(side(new, "new"), key, "full_outer").filter(~same).select(
+        *key, action.alias("action"),
+        *[f"{name}_{short}" for short in figures.values() for name in ("old", "new")])

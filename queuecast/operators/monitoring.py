@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +67,12 @@ def task_durations(task_instance: DataFrame) -> DataFrame:
         F.max(d).alias("max_duration"))
 
 
-def failure_windows(dag_run: DataFrame, length: str = "60 minutes",
+def failure_windows(log: DataFrame, time: str = "logical_date", keys: Sequence[str] = ("dag_id",),
+                    count: str = "failed_runs", length: str = "60 minutes",
                     slide: str = "10 minutes") -> DataFrame:
-    """Failed runs per job in sliding windows over logical_date (batch form)."""
-    failed = dag_run.filter((F.col("state") == "failed") & F.col("logical_date").isNotNull())
-    return failed.groupBy(F.window("logical_date", length, slide), "dag_id").agg(
-        F.count(F.lit(1)).alias("failed_runs")).select(
+    """Failed log rows per key in sliding windows over ``time``; works on tables and streams."""
+    failed = log.filter((F.col("state") == "failed") & F.col(time).isNotNull())
+    return failed.groupBy(F.window(time, length, slide), *keys).agg(
+        F.count(F.lit(1)).alias(count)).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "dag_id", "failed_runs")
+        *keys, count)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions import scoring as S
-from queuecast.functions.time import business_hour, epoch_seconds
+from queuecast.functions.time import business_hour, epoch_seconds, local_day
 
 
 def with_hour_ratio(places: DataFrame, as_of: str | dt.datetime) -> DataFrame:
@@ -60,3 +60,18 @@ def with_recommendations(places: DataFrame, as_of: str | dt.datetime, seed: int)
         name: S.weighted_score("quality_norm", "visitors_norm", "waiting_norm", weights)
         for name, weights in S.SCORE_WEIGHTS.items()
     })
+
+
+def score_drift(history: DataFrame) -> DataFrame:
+    """Per Seoul day and cluster: runs, places, and mean and spread of each score.
+
+    Repeated rows count once; NULL and NaN scores are left out of their own figures.
+    """
+    figures = []
+    for name in ("quality", "balanced", "convenience"):
+        score = F.nanvl(f"rec_{name}", F.lit(None).cast("double"))
+        figures += [F.avg(score).alias(f"mean_{name}"), F.stddev_pop(score).alias(f"std_{name}")]
+    return history.distinct().groupBy(
+        local_day(F.col("calculation_timestamp")).alias("snapshot_date"), "cluster").agg(
+        F.count_distinct("calculation_timestamp").alias("runs"),
+        F.count_distinct("id").alias("places"), *figures)

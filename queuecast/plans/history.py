@@ -148,6 +148,13 @@ def repair_waiting_history(store: TableStore, observations: DataFrame) -> bool:
     return True
 
 
+def repair_with_report(store: TableStore, observations: DataFrame) -> DataFrame:
+    """Repair both stored queue tables and return the daily summaries that were wrong."""
+    before = store.read("fact_waiting_daily_snapshot")  # stays on the version stored now
+    repair_waiting_history(store, observations)
+    return H.daily_changes(before, store.read("fact_waiting_daily_snapshot"))
+
+
 def _history_seeds(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
     """Each place's last stored history row as (id, update_time, rating2, place_name)."""
     schema = "id bigint, update_time date, rating2 decimal(3,2), place_name string"
@@ -191,12 +198,15 @@ def waiting_events_late_repair(spark: SparkSession, root: str,
     rows; the difference is the repair.
     """
     obs = load(spark, root, "waiting_observations")
+    return H.event_diff(H.change_events(obs), incremental_events(obs, cut))
+
+
+def incremental_events(obs: DataFrame, cut: dt.datetime = LATE_REPAIR_CUT) -> DataFrame:
+    """The events two runs store: one before ``cut``, one over all rows but only after the first's last event."""
     first = H.change_events(obs.filter(F.col("ingested_at") < ts_literal(cut)))
     mark = first.agg(F.max("measured_at").alias("m")).scalar()
-    full = H.change_events(obs)
-    # Run 2 sees every row, so its events are the full build's after the mark.
-    second = full.filter(F.col("measured_at") > F.coalesce(mark, ts_literal(EVENT_FLOOR)))
-    return H.event_diff(full, first.unionByName(second))
+    second = H.change_events(obs).filter(F.col("measured_at") > F.coalesce(mark, ts_literal(EVENT_FLOOR)))
+    return first.unionByName(second)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating

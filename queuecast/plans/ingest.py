@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuecast.operators import charts as C
 from queuecast.operators import ingest as I
@@ -122,21 +123,33 @@ def listing_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_place_ingest(spark: SparkSession, root: str, snapshot_root: str,
                      store: TableStore) -> DataFrame:
-    """Write each run's dated CSV snapshot and record the funnel counts.
+    """Write each run's dated CSV snapshot, the rejected replies and the funnel counts.
 
-    Files land in ``snapshot_root/update_time=YYYY-MM-DD/run_id=N/``;
-    rerunning a run replaces its folder only, and a run without rows writes
-    nothing. Funnel counts go to the ``listing_funnel_counts`` table.
+    Files land in ``snapshot_root/crawl_date=YYYY-MM-DD/run_id=N/`` with the
+    columns that ``load_place_snapshot`` reads; rerunning a run replaces its
+    folder only, and a run without rows writes nothing. Replies with a
+    quarantine reason go to ``search_responses_quarantine`` and count as empty
+    pages; funnel counts go to ``listing_funnel_counts``.
     """
-    responses = load(spark, root, "search_responses")
+    replies = load(spark, root, "search_responses")
+    rejected = S.with_reason(replies).filter(F.col("reason").isNotNull())
+    store.publish(rejected.drop("_body"), "search_responses_quarantine", skip_empty=False)
+    responses = S.without_rejected(replies)
     snapshot = I.ingest_places(responses, load(spark, root, "place_pages"),
                                load(spark, root, "chart_images"))
-    csv_snapshot.write_snapshot(snapshot, snapshot_root, ["update_time", "run_id"])
+    columns = StructType.fromDDL(PLACE_ROW).names
+    csv_snapshot.write_snapshot(snapshot.select(*columns, F.col("update_time").alias("crawl_date"), "run_id"),
+                                snapshot_root, ["crawl_date", "run_id"])
     store.publish(I.funnel_counts(responses, snapshot), "listing_funnel_counts",
                   skip_empty=False)
     return snapshot
 
 
+def place_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The stored place history, with gaps filled by places rebuilt from archived replies and pages."""
+    return I.backfilled(I.stored_history(load(spark, root, "crawl_snapshots")), place_ingest(spark, root))
+
+
 class SnapshotLoadFailed(RuntimeError):
     """The dated snapshot could not be loaded; the published table is unchanged."""
 

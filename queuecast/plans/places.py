@@ -105,6 +105,11 @@ def realtime_scores(spark: SparkSession, root: str, as_of=AS_OF,
                      "rec_convenience", ts_literal(as_of).alias("calculation_timestamp"))
 
 
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean and spread of the recommendation scores per cluster, to spot weight or model changes."""
+    return scoring.score_drift(load(spark, root, "score_history"))
+
+
 def category_one_hot(spark: SparkSession, root: str,
                      crawl_date: str | dt.date = CRAWL_DATE) -> DataFrame:
     """Each place's unscaled model input vector in the fitted model's feature order."""
@@ -198,3 +203,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_time DESC, lo
                                    rating DESC NULLS LAST, place_name,
                                    {TIEBREAK_SQL}) AS rn
       FROM crawl_snapshots) WHERE rn = 1"""
+
+SCORE_DRIFT_SQL = """
+SELECT CAST(timezone('UTC', calculation_timestamp) + INTERVAL 9 HOUR AS DATE) AS snapshot_date, cluster,
+       count(DISTINCT calculation_timestamp) AS runs, count(DISTINCT id) AS places,
+       avg(rec_quality) FILTER (WHERE NOT isnan(rec_quality)) AS mean_quality,
+       stddev_pop(rec_quality) FILTER (WHERE NOT isnan(rec_quality)) AS std_quality,
+       avg(rec_balanced) FILTER (WHERE NOT isnan(rec_balanced)) AS mean_balanced,
+       stddev_pop(rec_balanced) FILTER (WHERE NOT isnan(rec_balanced)) AS std_balanced,
+       avg(rec_convenience) FILTER (WHERE NOT isnan(rec_convenience)) AS mean_convenience,
+       stddev_pop(rec_convenience) FILTER (WHERE NOT isnan(rec_convenience)) AS std_convenience
+FROM (SELECT DISTINCT * FROM score_history) GROUP BY 1, 2"""

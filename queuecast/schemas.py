@@ -35,6 +35,10 @@ TASK_INSTANCE = (
     "state string, start_date timestamp, end_date timestamp, duration double, "
     "hostname string, operator string")
 
+SCORE_HISTORY = (
+    "id bigint, cluster int, rec_quality double, rec_balanced double, rec_convenience double, "
+    "calculation_timestamp timestamp")
+
 MODEL_FEATURES = "position int, name string, offset double, scale double"
 
 MODEL_CENTROIDS = "cluster int, center array<double>"
@@ -48,6 +52,7 @@ TABLES = {
     "waiting_observations": WAITING_OBSERVATIONS,
     "dag_run": DAG_RUN,
     "task_instance": TASK_INSTANCE,
+    "score_history": SCORE_HISTORY,
     "model_features": MODEL_FEATURES,
     "model_centroids": MODEL_CENTROIDS,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["search_keywords", "search_responses", "place_pages", "chart_images",
+TABLES = ["score_history", "search_keywords", "search_responses", "place_pages", "chart_images",
           "crawl_snapshots", "waiting_observations", "dag_run", "task_instance",
           "model_features", "model_centroids"]
 

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast.operators import history as H
+from queuecast.operators import ingest as I
+from queuecast.operators import search
 from queuecast.plans import history, ingest
 from queuecast.plans.common import load
 from queuecast.schemas import PLACE_ROW
@@ -24,7 +26,7 @@ def _store(spark, tag):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_two_increments_equal_one_full_build(spark, odd):
@@ -179,3 +181,59 @@ def test_change_log_compaction_keeps_current_state(spark):
     log.append(rows([(1, "a3")]), 2)
     log.append(rows([(1, "a3")]), 2)  # a replayed batch appends the same entry again
     assert _rows(log.current()) == [(1, "a3"), (2, "b2")]
+
+
+def test_snapshots_of_an_ingest_load_into_the_raw_table(spark, sf0001):
+    store, out = _store(spark, "load"), fresh_folder(spark, "snapshots")
+    snapshot = ingest.run_place_ingest(spark, sf0001, out, store)
+    run = snapshot.select("run_id", "update_time").first()
+    assert ingest.load_place_snapshot(
+        spark, f"{out}/crawl_date={run.update_time}/run_id={run.run_id}", store)
+    columns = ["id", "place_name", "phone", "x", "rating", "img_url", "update_time"]
+    expected = snapshot.filter(F.col("run_id") == run.run_id)
+    assert _rows(store.read("raw_places").select(columns)) == _rows(expected.select(columns))
+
+
+def test_rejected_replies_are_kept_apart_and_count_as_empty(spark, sf0001):
+    replies = load(spark, sf0001, "search_responses").limit(20).checkpoint()
+    broken = replies.withColumn("query", F.when(F.col("page") == 1, F.lit("another query"))
+                                .otherwise(F.col("query")))
+    reasons = search.validate_responses(broken).filter("reason is not null")
+    assert reasons.count() >= replies.filter("page = 1").count() > 0
+    cleaned = search.without_rejected(broken)
+    assert cleaned.columns == broken.columns and cleaned.count() == 20
+    assert search.flatten(cleaned).filter("page = 1").isEmpty()
+
+
+def test_repair_reports_each_wrong_daily_summary_once(spark):
+    day = dt.datetime(2024, 3, 5, 3)
+    late = day + dt.timedelta(days=40)
+    rows = [(1, 4, day, day), (1, 6, day + dt.timedelta(hours=2), day),
+            (1, 9, day + dt.timedelta(hours=1), late),  # arrives after the first run
+            (2, 3, day, late),
+            (3, 5, day, day), (3, 5, day + dt.timedelta(days=50), late)]
+    observations = spark.createDataFrame(
+        rows, "id long, waiting int, calculation_timestamp timestamp, ingested_at timestamp")
+    store = _store(spark, "repair")
+    store.publish(history.incremental_events(observations), "fact_waiting_event")
+    store.publish(H.daily_waiting(store.read("fact_waiting_event")), "fact_waiting_daily_snapshot")
+    report = history.repair_with_report(store, observations)
+    found = {r.restaurant_id: (r.action, r.old_max_waiting, r.new_max_waiting, r.old_event_count, r.new_event_count)
+             for r in report.collect()}
+    assert found == {1: ("update", 6, 9, 2, 3), 2: ("insert", None, 3, None, 1)}
+    assert _rows(store.read("fact_waiting_event")) == _rows(H.change_events(observations))
+    assert history.repair_with_report(store, observations).isEmpty()
+
+
+def test_backfill_fills_gaps_once(spark, odd):
+    stored = I.stored_history(load(spark, odd, "crawl_snapshots")).checkpoint()
+    rebuilt = ingest.place_ingest(spark, odd).checkpoint()
+    gap = rebuilt.select("id", "update_time").first()
+    holed = stored.filter((F.col("id") != gap.id) | (F.col("update_time") != gap.update_time))
+    filled = I.backfilled(holed, rebuilt).checkpoint()
+    keys = filled.select("id", "update_time")
+    assert keys.count() == keys.distinct().count()
+    assert filled.filter((F.col("id") == gap.id) & (F.col("update_time") == gap.update_time)) \
+        .first().source == "rebuilt"
+    assert _rows(filled.filter("source = 'stored'")) == _rows(holed)
+    assert I.backfilled(filled, rebuilt).count() == filled.count()

@@ -7,6 +7,7 @@ import hashlib
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -327,6 +328,36 @@ def test_keyed_upsert(spark):
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
+def test_keyed_upsert_with_repeated_and_null_keys(spark):
+    schema = "restaurant_ID long, name string, version int"
+    target = spark.createDataFrame([(None, "n", 0), (1, "a", 0), (2, "b", 0)], schema)
+    source = spark.createDataFrame([(2, "old", 1), (2, "new", 2), (None, "m", 1)], schema)
+    merged = serving.keyed_upsert(target, source, order=F.col("version"))
+    assert {tuple(r) for r in merged.collect()} == {(None, "n", 0), (None, "m", 1), (1, "a", 0), (2, "new", 2)}
+
+
+def test_quieter_places_match_a_full_comparison(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, str(rng.integers(3)) if i % 17 else None, int(rng.integers(0, 6)),
+             127 + float(rng.uniform(0, 0.04)) if i % 19 else None, 37.5 + float(rng.uniform(0, 0.03)))
+            for i in range(300)]
+
+    def metres(a, b):
+        lon, lat, other_lon, other_lat = map(math.radians, (a[3], a[4], b[3], b[4]))
+        half = (math.sin((other_lat - lat) / 2) ** 2
+                + math.cos(lat) * math.cos(other_lat) * math.sin((other_lon - lon) / 2) ** 2)
+        return 2 * 6_371_000 * math.asin(math.sqrt(half))
+
+    expected = set()
+    for a in rows:
+        near = sorted((metres(a, b), b[0]) for b in rows
+                      if a[1] and a[1] == b[1] and b[2] < a[2] and a[3] and b[3] and metres(a, b) <= 1000)
+        expected |= {(a[0], rank, other) for rank, (_, other) in enumerate(near[:3], 1)}
+    places = spark.createDataFrame(rows, "id long, category string, waiting int, x double, y double")
+    found = serving.quieter_nearby(places).collect()
+    assert {(r.id, r["rank"], r.alternative_id) for r in found} == expected and len(expected) > 100
+
+
 def test_lookback_boundaries(spark):
     as_of = dt.datetime(2024, 6, 24, 3, tzinfo=UTC)
     t = dt.datetime(2024, 6, 24, 3)

@@ -23,6 +23,7 @@ CASES = [
     (places.address_region_city, places.ADDRESS_REGION_CITY_SQL),
     (places.category_levels, places.CATEGORY_LEVELS_SQL),
     (places.popularity_scores, places.POPULARITY_SCORES_SQL),
+    (places.score_drift, places.SCORE_DRIFT_SQL),
     (monitoring.task_duration_stats, monitoring.TASK_DURATION_STATS_SQL),
     (monitoring.failed_runs, monitoring.FAILED_RUNS_SQL),
     (monitoring.failed_tasks, monitoring.FAILED_TASKS_SQL),
