@@ -6,11 +6,13 @@ shuffle and a very busy place costs one partial row per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuecast.functions.scoring import current_visitors, expected_waiting, min_max_ratio
 from queuecast.functions.time import local_day, local_hour, local_ts
 from queuecast.operators.history import kept_observations
+from queuecast.schemas import HOUR_COLUMNS
 
 LATE_AFTER_SECONDS = 86400
 
@@ -92,3 +94,41 @@ def weekly_trend(observations: DataFrame) -> DataFrame:
     prev = F.lag("avg_waiting").over(Window.partitionBy("id").orderBy("week_start"))
     return weekly.withColumn("prev_avg_waiting", prev) \
         .withColumn("change", F.col("avg_waiting") - F.col("prev_avg_waiting"))
+
+
+def estimate_accuracy(observations: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Per category and Seoul hour: observed and estimated queue and their mean distance.
+
+    ``crawls`` has one row per place and crawl day, with place fields. An
+    observation is held against its place's newest crawl up to that day. Equal
+    observations of a place, day and hour are counted before the join, so a
+    busy place joins few rows.
+    """
+    hours = F.array(*[F.col(c).cast("double") for c in HOUR_COLUMNS])
+    bounds = crawls.groupBy("update_time").agg(
+        F.array(*[F.min(c).cast("double") for c in HOUR_COLUMNS]).alias("_low"),
+        F.array(*[F.max(c).cast("double") for c in HOUR_COLUMNS]).alias("_high"))
+    until = F.lead("update_time").over(Window.partitionBy("id").orderBy("update_time"))
+    places = crawls.filter(F.col("id").isNotNull() & F.col("update_time").isNotNull()).select(
+        "id", "update_time", until.alias("_until"), F.col("level2").alias("category"),
+        "base_population", hours.alias("_hours")).join(bounds, "update_time")
+    ts = F.col("calculation_timestamp")
+    counted = valid_values(observations).groupBy(
+        "id", local_day(ts).alias("_day"), local_hour(ts).alias("hour"), "waiting").agg(
+        F.count(F.lit(1)).alias("_n"))
+    j = counted.join(places, "id").filter(
+        (F.col("_day") >= F.col("update_time")) & (F.col("_until").isNull() | (F.col("_day") < F.col("_until"))))
+    ratio = min_max_ratio(*[F.get(c, F.col("hour")) for c in ("_hours", "_low", "_high")])
+    j = j.withColumn("_ratio", ratio).withColumn(
+        "_visitors", current_visitors(F.col("base_population"), F.col("_ratio")))
+    # A count that only rounding keeps below one visitor is one visitor.
+    one = F.when(F.abs(F.col("_visitors") - 1) < 1e-9, F.lit(1.0)).otherwise(F.col("_visitors"))
+    j = j.withColumn("_expected", expected_waiting(one, F.col("_ratio")))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("_n")) / F.sum("_n")
+
+    return j.groupBy("category", F.col("hour").cast("int").alias("hour")).agg(
+        F.sum("_n").alias("observations"), mean(F.col("waiting")).alias("avg_observed"),
+        mean(F.col("_expected")).alias("avg_expected"),
+        mean(F.abs(F.col("_expected") - F.col("waiting"))).alias("mean_abs_error"))

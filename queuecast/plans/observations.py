@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.text import category_leaf
 from queuecast.operators import observations as O
 from queuecast.operators import validation as V
-from queuecast.operators.places import latest_state
+from queuecast.operators.places import kept_crawls, latest_state, with_place_fields
 from queuecast.plans.common import TIEBREAK_SQL, load
 from queuecast.sources.store import TableStore
 
@@ -28,6 +28,12 @@ def observation_freshness(spark: SparkSession, root: str) -> DataFrame:
     return O.freshness(load(spark, root, "waiting_observations"))
 
 
+def queue_estimate_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated against observed queues per category and hour, to see where the estimate can be trusted."""
+    crawls = with_place_fields(kept_crawls(load(spark, root, "crawl_snapshots")))
+    return O.estimate_accuracy(load(spark, root, "waiting_observations"), crawls)
+
+
 def observation_validate(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined queue observations with their reason and a late flag."""
     return V.quarantined(V.classify_observations(load(spark, root, "waiting_observations")))

@@ -15,6 +15,12 @@ TABLES = ["score_history", "search_keywords", "search_responses", "place_pages",
           "model_features", "model_centroids"]
 
 
+def _same(ours: tuple, theirs: tuple) -> bool:
+    """Equal, but for floats that were rounded to neighbouring ninth decimals."""
+    return all(a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-9)
+               for a, b in zip(ours, theirs, strict=True))
+
+
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -63,5 +69,5 @@ def assert_same_rows(spark_df, root: str, sql: str) -> None:
                     for x in r) for r in ref.itertuples(index=False, name=None)]
     a, b = normalised(ours), normalised(theirs)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

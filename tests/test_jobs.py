@@ -237,3 +237,22 @@ def test_backfill_fills_gaps_once(spark, odd):
         .first().source == "rebuilt"
     assert _rows(filled.filter("source = 'stored'")) == _rows(holed)
     assert I.backfilled(filled, rebuilt).count() == filled.count()
+
+
+def test_estimate_accuracy_uses_the_estimate_of_the_newest_crawl(spark, sf0001):
+    from queuecast.operators.observations import estimate_accuracy
+    from queuecast.operators.places import kept_crawls, with_place_fields
+    from queuecast.plans import places
+    from queuecast.plans.common import AS_OF
+    # Every place is observed once with a queue of 2, at the instant of the estimate.
+    estimates = places.queue_estimate(spark, sf0001)
+    instant = F.lit(AS_OF).alias("calculation_timestamp")
+    observed = estimates.select("id", F.lit(2).alias("waiting"), instant, F.lit(AS_OF).alias("ingested_at"))
+    expected = estimates.join(places.category_levels(spark, sf0001), "id").groupBy("level2").agg(
+        F.count("*"), F.avg("expected_waiting"), F.avg(F.abs(F.col("expected_waiting") - 2)))
+    crawls = with_place_fields(kept_crawls(load(spark, sf0001, "crawl_snapshots")))
+    found = estimate_accuracy(observed, crawls).collect()
+    assert {r.hour for r in found} == {12} and {r.avg_observed for r in found} == {2.0}
+    got = {r.category: (r.observations, r.avg_expected, r.mean_abs_error) for r in found}
+    assert got.keys() == {r[0] for r in expected.collect()}
+    assert all(got[r[0]] == pytest.approx(tuple(r)[1:]) for r in expected.collect())
