@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -29,7 +29,9 @@ from queuecast.plans.common import load
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)>|<[!?][^>]*>""",
                   re.DOTALL)
-_HIDDEN = re.compile(r"\bhidden\b(?!=.?false)|display:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
+_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)\s*(!\s*important)?", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
@@ -37,6 +39,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as part of a page's text.
 SKIPPED = frozenset("script style noscript template textarea select button svg math iframe object canvas title".split())
+# Those that hold plain text up to their first end tag, not elements.
+PLAIN = frozenset("script style noscript textarea iframe title".split())
 CONTENT_TAGS, CONTENT_NAMES = frozenset(["article", "main"]), re.compile(
     r"(?<![a-z])(?:main|content|article|post|entry|story|body-?text)(?![a-z])", re.IGNORECASE)
 BOILERPLATE_TAGS, BOILERPLATE_NAMES = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"]), re.compile(
@@ -58,6 +62,14 @@ class Block(NamedTuple):
     features: tuple[float, ...]
 
 
+class _Tag(NamedTuple):
+    name: str  # empty for comments and declarations
+    start: int
+    end: int
+    closing: bool
+    attributes: str
+
+
 class _Element(NamedTuple):
     tag: str
     number: int
@@ -65,6 +77,55 @@ class _Element(NamedTuple):
     boilerplate: bool  # nearest telling ancestor marks boilerplate
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a start tag hides its element: by its style's display, or else by a hidden attribute other than "false"."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape("".join(value)))
+    if displays := _DISPLAY.findall(values.get("style", "")):
+        # The last important declaration holds, or else the last one.
+        return max(enumerate(displays), key=lambda d: (bool(d[1][1]), d[0]))[1][0].lower() == "none"
+    return values.get("hidden", "false").lower() != "false"
+
+
+def _tags(html: str) -> list[_Tag]:
+    """The page's tags and comments in order; elements of plain text count as one tag."""
+    found, at = [], 0
+    while tag := _TAG.search(html, at):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in PLAIN and not tag[1]:
+            close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
+            at = close.end() if close else len(html)
+        found.append(_Tag(name, tag.start(), at, bool(tag[1]), tag[3] or ""))
+    return found
+
+
+def _unseen(tags: list[_Tag], size: int) -> dict[int, tuple[int, int]]:
+    """For the start tag of each element that is not shown, the next tag after the element and where its text starts."""
+    unseen = {i: (len(tags), size) for i, tag in enumerate(tags) if not tag.closing and tag.name not in VOID
+              and tag.name not in PLAIN and (tag.name in SKIPPED or _hides(tag.attributes))}
+    if not unseen:
+        return unseen
+    stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+    for i, tag in enumerate(tags):
+        if not tag.name or tag.name in VOID or tag.name in PLAIN:
+            continue
+        if not tag.closing:
+            stack.append((tag.name, i))
+            opened[tag.name] += 1
+        elif opened[tag.name]:
+            name = ""
+            while name != tag.name:
+                name, start = stack.pop()
+                opened[name] -= 1
+            if start in unseen:
+                unseen[start] = i + 1, tag.end
+    return unseen
+
+
 def _entered(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
     if tag in BOILERPLATE_TAGS or tag == "header" and not parent.content or BOILERPLATE_NAMES.search(names):
@@ -94,31 +155,31 @@ def blocks(html: str) -> list[Block]:
         texts.clear()
         links = 0
 
-    position, end = 0, len(html)
-    while position < end:
-        tag = _TAG.search(html, position)
-        text = html[at:tag.start() if tag else end]
+    tags = _tags(html)
+    unseen = _unseen(tags, len(html))
+    i = 0
+    while True:
+        text = html[at:tags[i].start if i < len(tags) else len(html)]
         if text:
             texts.append(text)
             links += len(text) if in_link else 0
-        if not tag:
+        if i >= len(tags):
             break
-        at = position = tag.end()
-        name = (tag[2] or "").lower()
+        name, _, at, closing, attributes = tags[i]
+        i += 1
         if not name:
             continue
-        if tag[1]:
+        if closing:
             if name == "a":
                 in_link = 0
             if name not in INLINE:
                 finish()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
+            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == name), 0)
             if depth:
                 del stack[depth:]
             continue
-        if name in SKIPPED or _HIDDEN.search(tag[3]) and name not in VOID:
-            close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
-            at = position = close.end() if close else end
+        if name in PLAIN or i - 1 in unseen:
+            i, at = unseen.get(i - 1, (i, at))
             texts.append(" ")
             continue
         if name in VOID:
@@ -131,14 +192,14 @@ def blocks(html: str) -> list[Block]:
             finish()
             if name in _CLOSES:
                 group = _CLOSES[name]
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i].tag in group:
-                        del stack[i:]
+                for depth in range(len(stack) - 1, 0, -1):
+                    if stack[depth].tag in group:
+                        del stack[depth:]
                         break
-                    if stack[i].tag not in INLINE:
+                    if stack[depth].tag not in INLINE:
                         break
         number += 1
-        stack.append(_entered(name, tag[3], stack[-1], number))
+        stack.append(_entered(name, attributes, stack[-1], number))
     finish()
     return found
 

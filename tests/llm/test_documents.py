@@ -128,3 +128,18 @@ def test_main_text_of_pages(spark):
     found = page_text.extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r["text"] for r in found] == ["A & B Firstbold line. Second line. End.", "", "", ""]
     assert found[0]["n_chars"] == len(found[0]["text"])
+
+
+def _article(html):
+    return page_text.main_text(html, page_text.trained_weights())
+
+
+def test_only_really_hidden_elements_are_skipped():
+    line = "The town hall opens a new reading room for children next week."
+    for start, end in [('<body class="overflow-hidden">', "</body>"), ('<div class="overflow-hidden">', "</div>"),
+                       ("<div data-hidden='1' style='overflow:hidden'>", "</div>"), ('<div hidden="false">', "</div>")]:
+        assert _article(f"{start}<article><p>{line}</p></article>{end}") == line, start
+    assert _article(f'<article><p>See <a href="/hidden-gems">our tips</a>. {line}</p></article>') == f"See our tips. {line}"
+    for start in ["<div hidden>", '<div class="a" HIDDEN="">', '<div style="color:red; display : none">']:
+        html = f"<article><p>{line}</p>{start}<div>Not</div><p>shown at all, never.</p></div><p>{line}</p></article>"
+        assert _article(html) == f"{line} {line}", start
