@@ -43,10 +43,17 @@ SKIPPED = frozenset("script style noscript template textarea select button svg m
 PLAIN = frozenset("script style noscript textarea iframe title".split())
 CONTENT_TAGS, CONTENT_NAMES = frozenset(["article", "main"]), re.compile(
     r"(?<![a-z])(?:main|content|article|post|entry|story|body-?text)(?![a-z])", re.IGNORECASE)
-BOILERPLATE_TAGS, BOILERPLATE_NAMES = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"]), re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|"
-    r"subscri\w*|shar(?:e|ing)|social|related|recommend\w*|sidebar|widget|menu|nav\w*|breadcrumbs?|comments?|replies|"
-    r"respond|disqus|login|signup|search|footer|header|masthead|copyright|pagination|toolbar)(?![a-z])", re.IGNORECASE)
+BOILERPLATE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
+_PART = (r"(?:ads?|advert[a-z0-9]*|banner|promo[a-z0-9]*|sponsor[a-z0-9]*|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|"
+         r"subscri[a-z0-9]*|shar(?:e|ing)|social|related|recommend[a-z0-9]*|sidebar|widgets?|menu|nav|navbar|navigation|breadcrumbs?|"
+         r"comments?|replies|respond|disqus|login|signup|search|footer|header|masthead|copyright|pagination|toolbar)")
+# A whole name stands for boilerplate: the part's word, alone or with words that say which one or what it consists of.
+# Names such as has-sidebar or content-sidebar-wrap describe a page around such a part.
+BOILERPLATE_NAMES = re.compile(
+    rf"(?<!\S)(?:(?:[a-z]|site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky|js|post|entry|article|"
+    rf"blog|user|email|the|wp|block|section)[-_]+)*{_PART}(?:[-_]+(?:{_PART}|area|section|box|block|bar|banner|list|links?|"
+    r"items?|buttons?|icons?|posts?|articles?|stories|content|body|text|title|form|inner|container|wrap|wrapper|top|bottom|"
+    r"left|right|primary|secondary|main|media|message|overlay|slot|unit|thread|policy|signup|[0-9]+))*(?!\S)", re.IGNORECASE)
 # A start tag of one of these ends an open element of the same group.
 _CLOSES = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
 
@@ -126,21 +133,31 @@ def _unseen(tags: list[_Tag], size: int) -> dict[int, tuple[int, int]]:
     return unseen
 
 
-def _entered(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+def _entered(tag: str, attributes: str, parent: _Element, number: int, own_articles: bool) -> _Element:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
+    if tag == "main":
+        return _Element(tag, number, True, False)
     if tag in BOILERPLATE_TAGS or tag == "header" and not parent.content or BOILERPLATE_NAMES.search(names):
         return _Element(tag, number, False, tag != "body")
+    if tag == "article" and own_articles:
+        return _Element(tag, number, True, False)
     if tag in CONTENT_TAGS or names and CONTENT_NAMES.search(names):
         return _Element(tag, number, not parent.boilerplate, parent.boilerplate)
     return _Element(tag, number, parent.content, parent.boilerplate)
 
 
-def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order."""
+def blocks(html: str, own_articles: bool = False) -> list[Block]:
+    """The page's text blocks in order.
+
+    Article elements inside boilerplate are teasers or comments, unless the page
+    has no others: then what surrounds them is a wrapper of the whole page, and
+    they are read as its own articles.
+    """
     found: list[Block] = []
     stack = [_Element("", 0, False, False)]
     texts: list[str] = []
     links, in_link, number, at = 0, 0, 0, 0
+    articles: set[bool] = set()  # whether each lies in boilerplate
 
     def finish() -> None:
         nonlocal links
@@ -199,9 +216,11 @@ def blocks(html: str) -> list[Block]:
                     if stack[depth].tag not in INLINE:
                         break
         number += 1
-        stack.append(_entered(name, attributes, stack[-1], number))
+        stack.append(_entered(name, attributes, stack[-1], number, own_articles))
+        if name in CONTENT_TAGS:
+            articles.add(stack[-1].boilerplate)
     finish()
-    return found
+    return blocks(html, True) if articles == {True} and not own_articles else found
 
 
 def minimum_cut(costs: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -311,7 +330,9 @@ def _example_page(rng: random.Random) -> tuple[str, list[bool]]:
         return wrap % "".join(parts), labels
     pieces = [*(boilerplate() for _ in range(rng.randint(0, 3))), article(),
               *(boilerplate() for _ in range(rng.randint(0, 3)))]
-    return "".join(p for p, _ in pieces), [label for _, labels in pieces for label in labels]
+    wrap = rng.choice(["%s", "%s", '<div class="has-sidebar">%s</div>', '<div class="content-sidebar-wrap">%s</div>',
+                       '<div class="page with-menu">%s</div>'])
+    return wrap % "".join(p for p, _ in pieces), [label for _, labels in pieces for label in labels]
 
 
 @lru_cache(maxsize=1)

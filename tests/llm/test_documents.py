@@ -143,3 +143,16 @@ def test_only_really_hidden_elements_are_skipped():
     for start in ["<div hidden>", '<div class="a" HIDDEN="">', '<div style="color:red; display : none">']:
         html = f"<article><p>{line}</p>{start}<div>Not</div><p>shown at all, never.</p></div><p>{line}</p></article>"
         assert _article(html) == f"{line} {line}", start
+
+
+def test_wrappers_named_after_boilerplate_keep_the_article():
+    line = "The town hall opens a new reading room for children next week."
+    menu, aside = "<ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul>", "<p>Sign up for our weekly letter.</p>"
+    for wrapper in ["has-sidebar", "content-sidebar-wrap", "page no-menu", "sidebar", "widget", "x"]:
+        for tag in ["main", "article"]:
+            html = (f'<body><div class="{wrapper}"><div class="site-nav">{menu}</div><{tag}><h1>Reading room</h1><p>{line}</p>'
+                    f'<p>{line}</p></{tag}><div class="sidebar-primary">{aside}</div></div></body>')
+            assert _article(html) == f"Reading room {line} {line}", (wrapper, tag)
+    # Made-up comments, each an article element of its own.
+    comments = f'<div class="comments-area"><article><p>{line}</p></article><article><p>{line}</p></article></div>'
+    assert _article(f"<article><p>{line}</p><p>{line}</p></article>{comments}") == f"{line} {line}"
