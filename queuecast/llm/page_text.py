@@ -30,6 +30,7 @@ from queuecast.plans.common import load
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)>|<[!?][^>]*>""",
                   re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"']|\s[^\s=]+)/$""")  # an unquoted value would include the slash
 _MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)\s*(!\s*important)?", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -54,8 +55,16 @@ BOILERPLATE_NAMES = re.compile(
     rf"blog|user|email|the|wp|block|section)[-_]+)*{_PART}(?:[-_]+(?:{_PART}|area|section|box|block|bar|banner|list|links?|"
     r"items?|buttons?|icons?|posts?|articles?|stories|content|body|text|title|form|inner|container|wrap|wrapper|top|bottom|"
     r"left|right|primary|secondary|main|media|message|overlay|slot|unit|thread|policy|signup|[0-9]+))*(?!\S)", re.IGNORECASE)
-# A start tag of one of these ends an open element of the same group.
-_CLOSES = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
+# A start tag of one of these ends an open element of the first set, looked for below elements of the second.
+_ENDS = {tag: (frozenset(ended), INLINE | frozenset(passed)) for tags, ended, passed in (
+    (("li",), ("li",), ("p", "div", "address")), (("dt", "dd"), ("dt", "dd"), ("p", "div", "address")),
+    (("td", "th"), ("td", "th"), ("p", "div", "li")), (("tr", "tbody", "tfoot"), ("tr",), ("p", "div", "li", "td", "th")),
+    (("option",), ("option",), ())) for tag in tags}
+# These end an open paragraph.
+_ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+                    "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre search section summary table ul".split())
+# Elements that end with their parent when they have no end tag.
+_OPEN_ENDED = frozenset("p li dt dd td th tr tbody thead tfoot".split())
 
 SMOOTHNESS = 0.6  # capacity between neighbouring blocks
 SIBLING_SMOOTHNESS = 0.4  # capacity between blocks that follow each other in one container
@@ -97,21 +106,44 @@ def _hides(attributes: str) -> bool:
     return values.get("hidden", "false").lower() != "false"
 
 
+def _ended(stack: list, name: str) -> Iterator[int]:
+    """Depths in the stack, whose items start with their tag, of the elements that a start tag ends; innermost first."""
+    for ended, passed in [*([(("p",), INLINE)] if name in _ENDS_P else []), *([_ENDS[name]] if name in _ENDS else [])]:
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] in ended:
+                yield depth
+                break
+            if stack[depth][0] not in passed:
+                break
+
+
 def _tags(html: str) -> list[_Tag]:
-    """The page's tags and comments in order; elements of plain text count as one tag."""
+    """The page's tags and comments in order; elements of plain text count as one tag.
+
+    One without an end tag reaches to the next tag, so that the page after it is kept.
+    """
     found, at = [], 0
+    endless: set[str] = set()
     while tag := _TAG.search(html, at):
         at, name = tag.end(), (tag[2] or "").lower()
         if name in PLAIN and not tag[1]:
-            close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else len(html)
+            close = None if name in endless else re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
+            if close:
+                at = close.end()
+            else:
+                endless.add(name)
+                following = html.find("<", at)
+                at = following if following >= 0 else len(html)
         found.append(_Tag(name, tag.start(), at, bool(tag[1]), tag[3] or ""))
     return found
 
 
 def _unseen(tags: list[_Tag], size: int) -> dict[int, tuple[int, int]]:
-    """For the start tag of each element that is not shown, the next tag after the element and where its text starts."""
-    unseen = {i: (len(tags), size) for i, tag in enumerate(tags) if not tag.closing and tag.name not in VOID
+    """For the start tag of each element that is not shown, the next tag after the element and where its text starts.
+
+    An element that never ends is left out of account: only its tag is skipped.
+    """
+    unseen = {i: (i + 1, tag.end) for i, tag in enumerate(tags) if not tag.closing and tag.name not in VOID
               and tag.name not in PLAIN and (tag.name in SKIPPED or _hides(tag.attributes))}
     if not unseen:
         return unseen
@@ -121,15 +153,27 @@ def _unseen(tags: list[_Tag], size: int) -> dict[int, tuple[int, int]]:
         if not tag.name or tag.name in VOID or tag.name in PLAIN:
             continue
         if not tag.closing:
-            stack.append((tag.name, i))
-            opened[tag.name] += 1
+            for depth in _ended(stack, tag.name):
+                while len(stack) > depth:
+                    name, start = stack.pop()
+                    opened[name] -= 1
+                    if start in unseen and name in _OPEN_ENDED:
+                        unseen[start] = i, tag.start
+            if not (tag.name in ("svg", "math") and _SELF_CLOSED.search(tag.attributes)):
+                stack.append((tag.name, i))
+                opened[tag.name] += 1
         elif opened[tag.name]:
             name = ""
             while name != tag.name:
                 name, start = stack.pop()
                 opened[name] -= 1
+                if start in unseen and name in _OPEN_ENDED:
+                    unseen[start] = i, tag.start
             if start in unseen:
                 unseen[start] = i + 1, tag.end
+    for name, start in stack:
+        if start in unseen and name in _OPEN_ENDED:
+            unseen[start] = len(tags), size
     return unseen
 
 
@@ -207,14 +251,8 @@ def blocks(html: str, own_articles: bool = False) -> list[Block]:
             in_link = 1
         if name not in INLINE:
             finish()
-            if name in _CLOSES:
-                group = _CLOSES[name]
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth].tag in group:
-                        del stack[depth:]
-                        break
-                    if stack[depth].tag not in INLINE:
-                        break
+            for depth in _ended(stack, name):
+                del stack[depth:]
         number += 1
         stack.append(_entered(name, attributes, stack[-1], number, own_articles))
         if name in CONTENT_TAGS:

@@ -156,3 +156,13 @@ def test_wrappers_named_after_boilerplate_keep_the_article():
     # Made-up comments, each an article element of its own.
     comments = f'<div class="comments-area"><article><p>{line}</p></article><article><p>{line}</p></article></div>'
     assert _article(f"<article><p>{line}</p><p>{line}</p></article>{comments}") == f"{line} {line}"
+
+
+def test_elements_without_end_tag_do_not_swallow_the_page():
+    line = "The town hall opens a new reading room for children next week."
+    article = f"<article><p>{line}</p><p>{line}</p></article>"
+    for before in ['<svg class="icon"/>', "<svg/>", '<svg class="icon">', "<button>", "<p hidden>Not shown.", "<div hidden>",
+                   "<ul><li hidden>Not shown.</ul>", "<table><tr hidden><td>Not shown.<tr><td></table>", "<style>p {}"]:
+        for after in ["", '<svg class="icon"><path d="M0"/></svg><button>Go</button><div></div><p></p>']:
+            assert _article(f"<body>{before}{article}{after}</body>") == f"{line} {line}", (before, after)
+    assert _article(f"<article><p>{line}<p hidden>Not shown at all, never.<p>{line}</article>") == f"{line} {line}"
