@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -196,6 +197,23 @@ def learned_weights(examples: int = 4_000, seed: int = 11) -> np.ndarray:
     return total / examples
 
 
+def _free_parts(anchors: list[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """The parts of each anchor outside the taken spans, and the free text around each; both lists are in order."""
+    first, before = 0, 0
+    for start, end in anchors:
+        while first < len(taken) and taken[first][1] <= start:
+            before = max(before, taken[first][1])
+            first += 1
+        after, free = first, max(start, before)
+        while after < len(taken) and taken[after][0] < end:
+            if free < taken[after][0]:
+                yield free, taken[after][0], before if free == start else free, taken[after][0]
+            free = max(free, taken[after][1])
+            after += 1
+        if free < end:
+            yield free, end, before if free == start else free, taken[after][0] if after < len(taken) else sys.maxsize
+
+
 def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """Spans found by the random field that overlap none of the base spans."""
     anchors = [m.span() for m in _NUMBERS.finditer(text) if m.end() - m.start() >= MIN_DIGITS]
@@ -204,19 +222,15 @@ def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
         anchors.append((at, at + 1))
         at = text.find("@", at + 1)
     found: list[Span] = []
-    taken = sorted((start, end) for start, end, _ in base)
-    done, next_base = 0, 0
-    for start, end in sorted(anchors):
-        # Search the free text around the anchor, between its neighbouring base spans.
-        while next_base < len(taken) and taken[next_base][1] <= start:
-            done = max(done, taken[next_base][1])
-            next_base += 1
-        limit = taken[next_base][0] if next_base < len(taken) else len(text)
-        left, right = max(done, start - REACH), min(limit, end + REACH)
-        if left < right and end <= limit and start >= done:
-            spans = [span for span, _ in best_segments(text, left, right, weights)]
-            found += spans
-            done = max([done, *(span[1] for span in spans)])
+    done = 0
+    # Search the free text around each anchor, or around what base spans leave of it.
+    for start, end, low, high in _free_parts(sorted(anchors), sorted((start, end) for start, end, _ in base)):
+        if start < done or text[start] != "@" and end - start < MIN_DIGITS:
+            continue
+        spans = [span for span, _ in best_segments(text, max(done, low, start - REACH), min(len(text), high, end + REACH),
+                                                   weights)]
+        found += spans
+        done = max([done, *(span[1] for span in spans)])
     return found
 
 

@@ -60,6 +60,17 @@ def test_random_field_finds_held_out_examples_and_redacts(spark):
     assert found[1]["text"] is None
 
 
+def test_numbers_next_to_base_spans_are_found():
+    weights, phone = personal_data.learned_weights(), "(555) 010-4477"
+    # Made-up addresses, card and telephone numbers.
+    for text, redacted in [(f"10.0.0.1 {phone}", "<ip> <phone>"), (f"4111 1111 1111 1111 {phone}", "<card> <phone>"),
+                           (f"call 555-010-4477 10.0.0.1 {phone} 10.0.0.2 x", "call <phone> <ip> <phone> <ip> x"),
+                           (f"10.0.0.1 10.0.0.2 {phone}", "<ip> <ip> <phone>")]:
+        base, every = personal_data.personal_spans(text, weights)
+        assert personal_data.redact(text, every) == redacted
+        assert all(a[1] <= b[0] for a, b in itertools.pairwise(every))
+
+
 def test_leaked_passages_survive_small_edits(spark):
     rng = random.Random(4)
     item = " ".join("".join(rng.choices("abcdeghiklmnorstu", k=rng.randint(2, 9))) for _ in range(40))
