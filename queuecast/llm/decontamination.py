@@ -6,8 +6,10 @@ least m - q + 1 - k*q of its q-grams, on diagonals at most k apart. Hits are
 counted in overlapping diagonal bands; bands that reach the bound are verified
 by a banded edit-distance alignment of the whole passage.
 
-Passages longer than ``PASSAGE_CHARS`` are searched in half-overlapping parts,
-so a long excerpt is found too. Null texts and items without letters or digits
+Items are searched whole, those longer than ``PASSAGE_CHARS`` in half-overlapping
+passages, and besides in short parts of ``PART_CHARS`` that start every
+``PART_STEP`` characters, so excerpts from anywhere in an item are found too.
+Null texts and items without letters or digits
 match nothing; repeated rows and null ids keep their own rows.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from queuecast.plans.common import load
 Q = 10  # at least 8
 EDIT_SHARE = 0.08  # edits allowed per passage character
 PASSAGE_CHARS = 240
+PART_CHARS = 64
+PART_STEP = 16
 # Benchmark text searched in one pass over the documents; a larger benchmark
 # takes several passes, so what is broadcast stays below this size.
 BLOCK_CHARS = 16_000_000
@@ -53,14 +58,28 @@ def qgram_hashes(data: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29)) ^ four[Q - 4:Q - 4 + count]) * _MIX
 
 
-def passages(items: list[tuple[object, str]]) -> list[tuple[object, bytes]]:
-    """Whole items, and half-overlapping parts of those longer than a passage."""
-    found = []
-    for item_id, text in items:
-        data = letters(text)
-        last = max(0, len(data) - PASSAGE_CHARS)
-        starts = sorted({*range(0, last, PASSAGE_CHARS // 2), last})
-        found += [(item_id, data[start:start + PASSAGE_CHARS]) for start in starts if data]
+class Passage(NamedTuple):
+    """Letters of a benchmark item to search for; parts matter only where no longer passage of the item is found."""
+
+    item: int
+    item_id: object
+    data: bytes
+    is_part: bool = False
+
+
+def _pieces(data: bytes, size: int, step: int) -> list[bytes]:
+    last = max(0, len(data) - size)
+    return [data[start:start + size] for start in sorted({*range(0, last, step), last})]
+
+
+def passages(item: int, item_id: object, text: str) -> list[Passage]:
+    """The whole item or, if it is long, half-overlapping passages of it; then its short parts."""
+    data = letters(text)
+    if not data:
+        return []
+    found = [Passage(item, item_id, piece) for piece in _pieces(data, PASSAGE_CHARS, PASSAGE_CHARS // 2)]
+    if len(data) > PART_CHARS:
+        found += [Passage(item, item_id, piece, True) for piece in _pieces(data, PART_CHARS, PART_STEP)]
     return found
 
 
@@ -82,12 +101,12 @@ def aligned_distance(passage: bytes, region: bytes, limit: int) -> int:
 class PassageIndex:
     """The q-grams of a block of benchmark passages."""
 
-    def __init__(self, items: list[tuple[object, bytes]]):
+    def __init__(self, items: list[Passage]):
         self.items = items
-        self.edits = [int(EDIT_SHARE * len(data)) for _, data in items]
-        self.needed = [max(1, len(data) - Q + 1 - Q * edits)
-                       for (_, data), edits in zip(items, self.edits, strict=True)]
-        hashes = [qgram_hashes(np.frombuffer(data, np.uint8)) for _, data in items]
+        self.edits = [int(EDIT_SHARE * len(item.data)) for item in items]
+        self.needed = [max(1, len(item.data) - Q + 1 - Q * edits)
+                       for item, edits in zip(items, self.edits, strict=True)]
+        hashes = [qgram_hashes(np.frombuffer(item.data, np.uint8)) for item in items]
         owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
         at = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, int)])
         every = np.concatenate(hashes or [np.zeros(0, np.uint64)])
@@ -96,7 +115,7 @@ class PassageIndex:
         self.present = np.zeros(2**_FILTER_BITS, dtype=bool)
         self.present[every >> np.uint64(64 - _FILTER_BITS)] = True
         # Items shorter than one q-gram can only be matched whole.
-        self.short = [(i, data) for i, (_, data) in enumerate(items) if len(data) < Q]
+        self.short = [(i, item.data) for i, item in enumerate(items) if len(item.data) < Q]
 
     def matches(self, data: bytes, places: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int, int]]:
         """(passage, offset, edits) of the passages found in one document's letters.
@@ -114,15 +133,17 @@ class PassageIndex:
         owner, diagonal = self.owner[entry], place - self.at[entry]
         order = np.lexsort((diagonal, owner))
         owner, diagonal = owner[order], diagonal[order]
+        seen: set[int] = set()
         borders = np.flatnonzero(np.diff(owner)) + 1
         for start, end in zip([0, *borders], [*borders, len(owner)], strict=True):
             i = int(owner[start])
-            if end - start < self.needed[i]:
+            passage = self.items[i]
+            if end - start < self.needed[i] or passage.is_part and passage.item in seen:
                 continue
             # Overlapping bands: one starts at every diagonal that has a hit.
             lines, edits = diagonal[start:end], self.edits[i]
             votes = np.searchsorted(lines, lines + 2 * edits, "right") - np.arange(len(lines))
-            item, reached = self.items[i][1], -1
+            item, reached = passage.data, -1
             for line in np.unique(lines[votes >= self.needed[i]]):
                 if line <= reached:
                     continue
@@ -131,6 +152,7 @@ class PassageIndex:
                 distance = aligned_distance(item, data[begin:int(line) + len(item) + 3 * edits], edits)
                 if distance <= edits:
                     found.append((i, begin, distance))
+                    seen.add(passage.item)
                     break
         return found
 
@@ -173,7 +195,7 @@ def _matches(items):
                      for i, _, edits in matches]
             for part in record_batches(found, schema):
                 rows = part.column(0)
-                item_ids = [index.items[i][0] for i in part.column(1).to_pylist()]
+                item_ids = [index.items[i].item_id for i in part.column(1).to_pylist()]
                 yield pa.record_batch([*(c.take(rows) for c in batch.columns[:-1]),
                                        pa.array(item_ids, pa.int64()), part.column(2)],
                                       names=[*batch.schema.names[:-1], "item_id", "edits"])
@@ -194,10 +216,10 @@ def _clean(items):
 def _blocks(benchmark: DataFrame) -> Iterator[tuple]:
     """Benchmark passages in blocks of bounded size, streamed through the driver."""
     block, size = [], 0
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        for item in passages([tuple(row)]):
-            block.append(item)
-            size += len(item[1])
+    for number, row in enumerate(benchmark.where("text is not null").select("item_id", "text").toLocalIterator()):
+        for passage in passages(number, *row):
+            block.append(passage)
+            size += len(passage.data)
         if size >= BLOCK_CHARS:
             yield tuple(block)
             block, size = [], 0
@@ -226,6 +248,6 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document that holds a benchmark passage, with the item and the edits between them."""
+    """Every document that holds a benchmark passage, with the item and the edits in what was found of it."""
     return leaked_passages(load(spark, sf_dir, "documents", "doc_id", "text"),
                            load(spark, sf_dir, "benchmark", "item_id", "text"))

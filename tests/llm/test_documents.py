@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from queuecast.llm import decontamination, licenses, page_text, personal_data, toxicity
 
@@ -80,11 +81,25 @@ def test_leaked_passages_survive_small_edits(spark):
                                        (4, item[:len(item) // 2]), *ROWS], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_passages(documents, benchmark).collect()}
-    assert found == {(1, 7), (2, 7)}
-    assert decontamination.without_leaks(documents, benchmark).count() == documents.count() - 2
+    assert found == {(1, 7), (2, 7), (4, 7)}
+    assert decontamination.without_leaks(documents, benchmark).count() == documents.count() - 3
     assert decontamination.leaked_passages(documents, benchmark.limit(0)).isEmpty()
 
 
+def test_excerpts_of_benchmark_items_are_found():
+    rng = random.Random(12)
+
+    def made_up(size):
+        return "".join(rng.choices("abcdeghiklmnorstu", k=size))
+    for size, quoted in [(200, 170), (320, 230), (200, 80), (1000, 80)]:
+        item = made_up(size)
+        index = decontamination.PassageIndex(decontamination.passages(0, 7, item))
+        for start in (0, (size - quoted) // 2, size - quoted):
+            text = f"{made_up(300)} {item[start:start + quoted]} {made_up(300)}"
+            assert list(decontamination._found_in_batch(index, pa.array([text]))), (size, quoted, start)
+        assert not list(decontamination._found_in_batch(index, pa.array([made_up(5000)])))
+
+
 def test_toxicity_is_learned_and_gradients_are_exact():
     rng = random.Random(6)
     common = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(300)]
