@@ -9,12 +9,18 @@ by a banded edit-distance alignment of the whole passage.
 Items are searched whole, those longer than ``PASSAGE_CHARS`` in half-overlapping
 passages, and besides in short parts of ``PART_CHARS`` that start every
 ``PART_STEP`` characters, so excerpts from anywhere in an item are found too.
-Null texts and items without letters or digits
+Items shorter than a q-gram are found as whole words only.
+
+Items below ``IDENTIFYING_CHARS``, such as "42" or "yes", are common in texts
+that never saw the benchmark: they are listed where they are found, but no
+document is dropped for them. Null texts and items without letters or digits
 match nothing; repeated rows and null ids keep their own rows.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,6 +35,7 @@ from queuecast.plans.common import load
 Q = 10  # at least 8
 EDIT_SHARE = 0.08  # edits allowed per passage character
 PASSAGE_CHARS = 240
+IDENTIFYING_CHARS = 25  # fewer letters and digits do not tell a passage from common words
 PART_CHARS = 64
 PART_STEP = 16
 # Benchmark text searched in one pass over the documents; a larger benchmark
@@ -37,6 +44,7 @@ BLOCK_CHARS = 16_000_000
 
 _KEPT = bytes(c for c in range(256) if c >= 128 or chr(c).isalnum())
 _DROPPED = bytes(c for c in range(256) if c not in _KEPT)
+_WORD = re.compile(r"[^\W_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
 
@@ -46,6 +54,11 @@ def letters(text: str) -> bytes:
     return text.lower().encode().translate(None, _DROPPED)
 
 
+def words(text: str) -> list[str]:
+    """Lower-cased runs of letters and digits."""
+    return _WORD.findall(text.lower())
+
+
 def qgram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``Q`` bytes starting at each position."""
     if len(data) < Q:
@@ -65,6 +78,7 @@ class Passage(NamedTuple):
     item_id: object
     data: bytes
     is_part: bool = False
+    words: tuple[str, ...] = ()  # of an item shorter than a q-gram
 
 
 def _pieces(data: bytes, size: int, step: int) -> list[bytes]:
@@ -75,8 +89,8 @@ def _pieces(data: bytes, size: int, step: int) -> list[bytes]:
 def passages(item: int, item_id: object, text: str) -> list[Passage]:
     """The whole item or, if it is long, half-overlapping passages of it; then its short parts."""
     data = letters(text)
-    if not data:
-        return []
+    if len(data) < Q:
+        return [Passage(item, item_id, data, words=tuple(found))] if (found := words(text)) else []
     found = [Passage(item, item_id, piece) for piece in _pieces(data, PASSAGE_CHARS, PASSAGE_CHARS // 2)]
     if len(data) > PART_CHARS:
         found += [Passage(item, item_id, piece, True) for piece in _pieces(data, PART_CHARS, PART_STEP)]
@@ -114,15 +128,25 @@ class PassageIndex:
         self.hashes, self.owner, self.at = every[order], owner[order], at[order]
         self.present = np.zeros(2**_FILTER_BITS, dtype=bool)
         self.present[every >> np.uint64(64 - _FILTER_BITS)] = True
-        # Items shorter than one q-gram can only be matched whole.
-        self.short = [(i, item.data) for i, item in enumerate(items) if len(item.data) < Q]
-
-    def matches(self, data: bytes, places: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int, int]]:
-        """(passage, offset, edits) of the passages found in one document's letters.
+        self.short: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        for i, item in enumerate(items):
+            if item.words:
+                self.short[item.words].append(i)
+        self.short_sizes = {len(phrase) for phrase in self.short}
+
+    def short_matches(self, text: str) -> list[tuple[int, int]]:
+        """(passage, 0 edits) of the items shorter than a q-gram whose words follow one another in the text."""
+        found = words(text)
+        return [(i, 0) for size in self.short_sizes
+                for phrase in self.short.keys() & set(zip(*(found[start:] for start in range(size)), strict=False))
+                for i in self.short[phrase]]
+
+    def matches(self, data: bytes, places: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]]:
+        """(passage, edits) of the passages of at least a q-gram found in one document's letters.
 
         ``places`` are the positions whose q-gram passed the filter, ``hashes`` their hashes.
         """
-        found = [(i, data.find(item), 0) for i, item in self.short if item in data]
+        found: list[tuple[int, int]] = []
         low = np.searchsorted(self.hashes, hashes, "left")
         counts = np.searchsorted(self.hashes, hashes, "right") - low
         places, low, counts = places[counts > 0], low[counts > 0], counts[counts > 0]
@@ -151,7 +175,7 @@ class PassageIndex:
                 reached = int(line) + edits
                 distance = aligned_distance(item, data[begin:int(line) + len(item) + 3 * edits], edits)
                 if distance <= edits:
-                    found.append((i, begin, distance))
+                    found.append((i, distance))
                     seen.add(passage.item)
                     break
         return found
@@ -162,7 +186,7 @@ def _index(items: tuple) -> PassageIndex:
     return PassageIndex(list(items))
 
 
-def _found_in_batch(index: PassageIndex, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+def _found_in_batch(index: PassageIndex, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """(row, matches) of each text that holds a passage, hashing many texts at once."""
     held, size = [], 0
     for row in range(len(texts)):
@@ -176,10 +200,12 @@ def _found_in_batch(index: PassageIndex, texts: pa.Array) -> Iterator[tuple[int,
             start = 0
             for number, data in held:
                 low, high = np.searchsorted(passed, (start, start + len(data)))
-                if high > low or index.short:
-                    places = passed[low:high]
-                    if matches := index.matches(data, places - start, hashes[places]):
-                        yield number, matches
+                places = passed[low:high]
+                matches = index.matches(data, places - start, hashes[places]) if high > low else []
+                if index.short:
+                    matches += index.short_matches(texts[number].as_py() or "")
+                if matches:
+                    yield number, matches
                 start += len(data) + Q
             held, size = [], 0
 
@@ -192,7 +218,7 @@ def _matches(items):
         for batch in batches:
             found = [(row, i, edits) for row, matches in
                      _found_in_batch(index, batch.column(batch.num_columns - 1))
-                     for i, _, edits in matches]
+                     for i, edits in matches]
             for part in record_batches(found, schema):
                 rows = part.column(0)
                 item_ids = [index.items[i].item_id for i in part.column(1).to_pylist()]
@@ -213,11 +239,11 @@ def _clean(items):
     return run
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[tuple]:
-    """Benchmark passages in blocks of bounded size, streamed through the driver."""
+def _blocks(benchmark: DataFrame, least: int = 1) -> Iterator[tuple]:
+    """Passages of items with at least so many letters, in blocks of bounded size, streamed through the driver."""
     block, size = [], 0
     for number, row in enumerate(benchmark.where("text is not null").select("item_id", "text").toLocalIterator()):
-        for passage in passages(number, *row):
+        for passage in passages(number, *row) if len(letters(row[1])) >= least else []:
             block.append(passage)
             size += len(passage.data)
         if size >= BLOCK_CHARS:
@@ -240,8 +266,11 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark passage."""
-    for block in _blocks(benchmark):
+    """The documents, all columns kept, that hold no benchmark passage.
+
+    Items of fewer than ``IDENTIFYING_CHARS`` letters and digits remove no document.
+    """
+    for block in _blocks(benchmark, IDENTIFYING_CHARS):
         documents = documents.mapInArrow(
             _clean(documents.sparkSession.sparkContext.broadcast(block)), documents.schema)
     return documents

@@ -100,6 +100,15 @@ def test_excerpts_of_benchmark_items_are_found():
         assert not list(decontamination._found_in_batch(index, pa.array([made_up(5000)])))
 
 
+def test_short_benchmark_items_match_whole_words_and_remove_nothing(spark):
+    documents = spark.createDataFrame([(1, "Her eyes are 142 shades of blue"), (2, "He said: “Yes”, 42."), (3, "4 2"), *ROWS[:2]],
+                                      "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "42"), (3, "Yes, 42!"), (4, "?")], "item_id long, text string")
+    found = {tuple(r) for r in decontamination.leaked_passages(documents, benchmark).collect()}
+    assert found == {(2, 1, 0), (2, 2, 0), (2, 3, 0)}
+    assert decontamination.without_leaks(documents, benchmark).count() == documents.count()
+
+
 def test_toxicity_is_learned_and_gradients_are_exact():
     rng = random.Random(6)
     common = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(300)]
