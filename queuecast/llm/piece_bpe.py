@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ from queuecast.plans.common import load
 
 CHUNK_CHARS = 65_536
 # Words kept with their ids by each Python process before it starts anew.
-WORDS_HELD = 500_000
+WORDS_HELD = 300_000
+# Characters of texts split into words at a time.
+CHARS_AT_ONCE = 1_000_000
 
 MARK = "▁"  # how the vocabulary writes a space
 NO_PAIR = np.iinfo(np.int32).max
@@ -246,11 +249,21 @@ def _cut(model, chunk: int):
     return run
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts, once split into words, take little memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
+        slices = np.cumsum(sizes) // CHARS_AT_ONCE
+        starts = np.flatnonzero(np.diff(slices, prepend=-1))
+        for start, length in zip(starts, np.diff(starts, append=len(sizes)), strict=True):
+            yield batch.slice(start, length)
+
+
 def _encode(model):
     """Replace the last column, text, by ids; n and is_last say where in its document it lies."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model.value)
-        for batch in batches:
+        for batch in _sliced(batches):
             begins = [n == 0 for n in batch.column("n").to_pylist()]
             ids = encoder.encode(strings(batch.column("text")), begins)
             ids = [np.append(of_text, np.int32(encoder.end_id)) if is_last else of_text
@@ -263,11 +276,13 @@ def _encode(model):
     return run
 
 
-def encode_documents(documents: DataFrame, model_file: bytes, chunk: int = CHUNK_CHARS) -> DataFrame:
-    """Token ids (doc_id, row keys, n, is_last, ids) of documents (doc_id, text).
+def encode_documents(documents: DataFrame, model_file: bytes,
+                     chunk: int = CHUNK_CHARS) -> tuple[DataFrame, DataFrame]:
+    """Token ids (doc_id, row keys, n, is_last, ids, copies) of documents (doc_id, text).
 
-    A document longer than ``chunk`` characters has several rows, ordered by n;
-    joined, their ids are those of the whole text, the end id included.
+    The first table has one row per document. The second has the documents longer
+    than ``chunk`` characters, in several rows ordered by n; joined, their ids are
+    those of the whole text. Repeated rows of it are given once, with their number.
     """
     model = documents.sparkSession.sparkContext.broadcast(model_file)
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -285,8 +300,8 @@ def encode_documents(documents: DataFrame, model_file: bytes, chunk: int = CHUNK
               .repartition(*KEYS, "n")
               .mapInArrow(_encode(model), f"{keys_sql}, n int, is_last boolean, ids array<int>"))
     ids_of = long.groupBy(*KEYS, "doc_id").agg(F.count(F.lit(1)).cast("int").alias("copies"))
-    return (encoded.withColumn("copies", F.lit(1))
-            .unionByName(pieces.join(ids_of, KEYS)))
+    whole = encoded.withColumn("copies", F.lit(1))
+    return whole, pieces.join(ids_of, KEYS).select(whole.columns)
 
 
 def _digests(model):
@@ -317,15 +332,12 @@ def _digests(model):
     return run
 
 
-def digested(encoded: DataFrame, model_file: bytes) -> DataFrame:
-    """Per document: token count and digests of its ids and of the text they decode to."""
-    model = encoded.sparkSession.sparkContext.broadcast(model_file)
-    schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, copies int, {_DIGEST_SQL}"
-    is_whole = (F.col("n") == 0) & F.col("is_last")
-    whole = encoded.where(is_whole).mapInArrow(_digests(model), schema)
-    parts = (encoded.where(~is_whole).repartition(*KEYS).sortWithinPartitions(*KEYS, "n")
-             .mapInArrow(_digests(model), schema))
-    return (whole.unionByName(parts)
+def digested(whole: DataFrame, parts: DataFrame, model_file: bytes) -> DataFrame:
+    """Per encoded document: token count and digests of its ids and of the text they decode to."""
+    model = whole.sparkSession.sparkContext.broadcast(model_file)
+    schema = f"doc_id {whole.schema['doc_id'].dataType.simpleString()}, copies int, {_DIGEST_SQL}"
+    parts = parts.repartition(*KEYS).sortWithinPartitions(*KEYS, "n")
+    return (whole.mapInArrow(_digests(model), schema).unionByName(parts.mapInArrow(_digests(model), schema))
             .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
 
@@ -333,4 +345,4 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with the 32k sentence-piece vocabulary and decode it again."""
     model_file = read_vocabulary("piece_bpe_32k.model")
     documents = load(spark, sf_dir, "documents", "doc_id", "text")
-    return digested(encode_documents(documents, model_file), model_file)
+    return digested(*encode_documents(documents, model_file), model_file)

@@ -45,6 +45,6 @@ def test_documents_equal_the_library_also_in_pieces(spark):
         expected.append((doc_id, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
                          hashlib.sha256(library.decode(ids).encode()).hexdigest()))
     encoded = piece_bpe.encode_documents(documents, model_file, chunk=100)
-    found = [tuple(row) for row in piece_bpe.digested(encoded, model_file).collect()]
+    found = [tuple(row) for row in piece_bpe.digested(*encoded, model_file).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
-    assert piece_bpe.digested(piece_bpe.encode_documents(documents.limit(0), model_file), model_file).isEmpty()
+    assert piece_bpe.digested(*piece_bpe.encode_documents(documents.limit(0), model_file), model_file).isEmpty()
