@@ -1,12 +1,4 @@
-"""Change history: queue change events, daily queue summaries, rating and name history.
-
-Queue observations are heavily skewed: one busy place can report a large
-share of all rows at arbitrary instants. A window partitioned by place alone
-would put all of that place's rows into one task, so the previous observation
-is found in two levels instead: a window over (place, UTC day) for all but
-each day's first row, and for the first row the last observation of the
-place's previous non-empty day, taken from a small per-(place, day) aggregate.
-"""
+"""Change history: queue change events, daily queue summaries, rating and name history."""
 
 from __future__ import annotations
 
@@ -16,6 +8,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.keys import surrogate_key
 from queuecast.functions.text import normalized_name
 from queuecast.functions.time import local_day, utc_text
+from queuecast.operators.changes import changed_observations
 from queuecast.operators.dedup import keep_first, observation_winner_order, \
     snapshot_precedence
 
@@ -45,45 +38,13 @@ def _winner_order() -> Column:
                     F.col("waiting").isNotNull().alias("_has"), "waiting")
 
 
-def with_previous_waiting(kept: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add ``prev_waiting`` and ``has_prev`` to kept observations.
-
-    ``observations`` are the raw rows ``kept`` came from; the last kept value
-    of each (place, UTC day) is aggregated from them directly (map-side
-    combined), then shifted to the place's next non-empty day.
-    """
-    ts = F.col("calculation_timestamp")
-    day = F.date_trunc("DAY", ts)
-    in_day = Window.partitionBy("id", "_day").orderBy(ts)
-    if "_day" not in kept.columns:
-        kept = kept.withColumn("_day", day)
-    kept = kept.withColumn("_prev", F.lag(F.struct(F.col("waiting").alias("w"))).over(in_day))
-    days = observations.groupBy("id", day.alias("_day")).agg(
-        F.max_by(F.struct(F.col("waiting").alias("w")), _winner_order()).alias("_last"))
-    days = days.withColumn("_prev_day_last", F.lag("_last").over(
-        Window.partitionBy("id").orderBy("_day"))).drop("_last")
-    kept = kept.join(days, ["id", "_day"], "left")
-    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_prev_day_last"))
-    return kept.withColumns({"has_prev": prev.isNotNull(), "prev_waiting": prev["w"]}) \
-        .drop("_day", "_prev", "_prev_day_last")
-
-
 def change_events(observations: DataFrame) -> DataFrame:
     """Queue change events: a row whenever waiting differs from the previous observation.
 
     An observation is an event when the place has no previous observation,
     when the previous waiting is NULL, or when both are non-NULL and differ.
     """
-    raw = observations.select("id", "waiting", "calculation_timestamp", "ingested_at")
-    # One shuffle by (place, UTC day) serves both the per-instant dedup and the
-    # in-day previous value, as the day is a function of the instant.
-    by_day = raw.withColumn("_day", F.date_trunc("DAY", F.col("calculation_timestamp"))) \
-        .repartition("id", "_day")
-    kept = keep_first(by_day, ["id", "_day", "calculation_timestamp"], observation_winner_order())
-    obs = with_previous_waiting(kept, raw)
-    is_event = F.col("prev_waiting").isNull() | (
-        F.col("waiting").isNotNull() & (F.col("waiting") != F.col("prev_waiting")))
-    return obs.filter(is_event).select(
+    return changed_observations(observations).select(
         surrogate_key(F.col("id"), utc_text(F.col("calculation_timestamp"))).alias("event_id"),
         F.col("id").alias("restaurant_id"),
         F.col("waiting").alias("waiting_count"),
@@ -100,19 +61,6 @@ def last_observations(observations: DataFrame) -> DataFrame:
     return best.select("id", "_b.waiting", "_b.calculation_timestamp", "_b.ingested_at")
 
 
-def last_observation_before(observations: DataFrame, mark: Column) -> DataFrame:
-    """Per place, its kept observation at the latest instant at or before ``mark``."""
-    return last_observations(observations.filter(F.col("calculation_timestamp") <= mark))
-
-
-def change_events_after(observations: DataFrame, mark: Column) -> DataFrame:
-    """Events later than ``mark``, seeding each place with its last observation at the mark."""
-    cols = ["id", "waiting", "calculation_timestamp", "ingested_at"]
-    new = observations.select(*cols).filter(F.col("calculation_timestamp") > mark)
-    seeded = new.unionByName(last_observation_before(observations.select(*cols), mark))
-    return change_events(seeded).filter(F.col("measured_at") > mark)
-
-
 def daily_waiting(events: DataFrame) -> DataFrame:
     """Per Seoul day and place: mean and max of non-NULL queue values and the event count."""
     return events.groupBy(local_day(F.col("measured_at")).alias("snapshot_date"),

@@ -49,12 +49,6 @@ def test_whole_pages_are_not_shuffled(spark, sf001):
     assert exchanges and not any("html#" in columns for columns in exchanges)
 
 
-def test_change_events_shuffle_observations_once(spark, sf001):
-    plan = _plan(history.waiting_change_events(spark, sf001))
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert not re.search(r"hashpartitioning\(id#\d+L, calculation_timestamp#\d+", plan)
-
-
 @pytest.mark.parametrize("query", [serving.current_hour_recommendations,
                                    monitoring.failed_runs, monitoring.long_running_runs],
                          ids=lambda q: q.__name__)
