@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.functions.time import local_day, local_midnight, ts_literal
+from queuecast.functions.time import local_day, ts_literal
 from queuecast.operators import history as H
 from queuecast.plans.common import TIEBREAK_SQL, load
 from queuecast.session import ensure_checkpoint_dir, fresh_folder
@@ -29,11 +29,12 @@ LATE_REPAIR_CUT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 LAST_OBSERVATION_TABLE = "waiting_last_observation"
 OBSERVATION_COLUMNS = ["id", "waiting", "calculation_timestamp", "ingested_at"]
 
+# Keys of each history table, and the date by which it is stored.
 HISTORY_TABLES = {
-    "fact_waiting_event": ["event_id"],
-    "fact_waiting_daily_snapshot": ["snapshot_date", "restaurant_id"],
-    "hist_rating": ["rating_history_id"],
-    "hist_restaurant_name": ["name_history_id"],
+    "fact_waiting_event": (["event_id"], "measured_on"),
+    "fact_waiting_daily_snapshot": (["snapshot_date", "restaurant_id"], "snapshot_date"),
+    "hist_rating": (["rating_history_id"], "changed_at"),
+    "hist_restaurant_name": (["name_history_id"], "changed_at"),
 }
 
 
@@ -72,12 +73,28 @@ def name_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return H.name_change_feed(name_history(spark, root))
 
 
-def _mark(store: TableStore, table: str, column: str, floor):
-    """Latest stored value of ``column``, or ``floor`` when the table is missing or empty."""
-    if not store.exists(table):
-        return floor
-    value = store.read(table).agg(F.max(column)).first()[0]
-    return floor if value is None else value
+def _event_mark(store: TableStore) -> dt.datetime:
+    """When the latest stored event was measured; only the last day with events is read."""
+    day = store.last_day("fact_waiting_event", "measured_on")
+    if day is None:
+        return EVENT_FLOOR
+    return (store.read("fact_waiting_event").where(F.col("measured_on") == F.lit(day))
+            .agg(F.max("measured_at")).first()[0])
+
+
+def _by_day(events: DataFrame) -> DataFrame:
+    """Events with the Seoul day they are stored under."""
+    return events.withColumn("measured_on", local_day(F.col("measured_at")))
+
+
+def _merge(store: TableStore, rows: DataFrame, table: str) -> bool:
+    return store.merge_days(rows, table, *HISTORY_TABLES[table])
+
+
+def store_queue_history(store: TableStore, events: DataFrame) -> None:
+    """Store change events, and the daily summaries of the days they fall on."""
+    _merge(store, _by_day(events), "fact_waiting_event")
+    _merge(store, H.daily_waiting(store.read("fact_waiting_event")), "fact_waiting_daily_snapshot")
 
 
 def refresh_history(spark: SparkSession, store: TableStore, observations: DataFrame,
@@ -94,34 +111,31 @@ def refresh_history(spark: SparkSession, store: TableStore, observations: DataFr
     equal one full build when crawls arrive in time order.
     """
     changed = {}
-    read_mark = ts_literal(_mark(store, "fact_waiting_event", "measured_at", EVENT_FLOOR))
+    read_mark = ts_literal(_event_mark(store))
     new = observations.select(*OBSERVATION_COLUMNS) \
         .filter(F.col("calculation_timestamp") > read_mark)
     rows = new.unionByName(store.read(LAST_OBSERVATION_TABLE).select(*OBSERVATION_COLUMNS)) \
         if store.exists(LAST_OBSERVATION_TABLE) else new
     events = H.change_events(rows).filter(F.col("measured_at") > read_mark)
-    changed["fact_waiting_event"] = store.merge(events, "fact_waiting_event", ["event_id"])
+    changed["fact_waiting_event"] = _merge(store, _by_day(events), "fact_waiting_event")
     if changed["fact_waiting_event"]:
-        stored = ts_literal(_mark(store, "fact_waiting_event", "measured_at", EVENT_FLOOR))
+        stored = ts_literal(_event_mark(store))
         seeds = rows.filter(F.col("calculation_timestamp") <= stored)
         store.publish(H.last_observations(seeds), LAST_OBSERVATION_TABLE)
 
     changed["fact_waiting_daily_snapshot"] = False
     daily_missing = not store.exists("fact_waiting_daily_snapshot")
     if store.exists("fact_waiting_event") and (changed["fact_waiting_event"] or daily_missing):
-        day_mark = _mark(store, "fact_waiting_daily_snapshot", "snapshot_date", DATE_FLOOR)
-        recent = store.read("fact_waiting_event").filter(
-            F.col("measured_at") >= local_midnight(F.lit(day_mark)))
-        changed["fact_waiting_daily_snapshot"] = store.merge(
-            H.daily_waiting(recent), "fact_waiting_daily_snapshot",
-            ["snapshot_date", "restaurant_id"])
-
-    for table, key, build in (("hist_rating", "rating_history_id", H.rating_rows),
-                              ("hist_restaurant_name", "name_history_id", H.name_rows)):
-        mark = _mark(store, table, "changed_at", DATE_FLOOR)
+        day_mark = store.last_day("fact_waiting_daily_snapshot", "snapshot_date") or DATE_FLOOR
+        recent = store.read("fact_waiting_event").filter(F.col("measured_on") >= F.lit(day_mark))
+        changed["fact_waiting_daily_snapshot"] = _merge(
+            store, H.daily_waiting(recent), "fact_waiting_daily_snapshot")
+
+    for table, build in (("hist_rating", H.rating_rows), ("hist_restaurant_name", H.name_rows)):
+        mark = store.last_day(table, "changed_at") or DATE_FLOOR
         seeds = _history_seeds(spark, store, table)
         rows = build(H.crawl_rows_after(snapshots, F.lit(mark), seeds))
-        changed[table] = store.merge(rows, table, [key])
+        changed[table] = _merge(store, rows, table)
     return changed
 
 
@@ -136,13 +150,14 @@ def repair_waiting_history(store: TableStore, observations: DataFrame) -> bool:
     repair = H.event_diff(H.change_events(observations), store.read("fact_waiting_event")).checkpoint()
     if repair.isEmpty():
         return False
-    store.publish(H.apply_event_repair(store.read("fact_waiting_event"), repair), "fact_waiting_event")
-    events, daily = store.read("fact_waiting_event"), store.read("fact_waiting_daily_snapshot")
-    days = repair.select(local_day(F.col("measured_at")).alias("snapshot_date")).distinct()
-    touched = H.daily_waiting(events).join(days, "snapshot_date", "left_semi")
-    store.publish(daily.join(days, "snapshot_date", "left_anti").unionByName(touched),
-                  "fact_waiting_daily_snapshot")
-    stored = ts_literal(_mark(store, "fact_waiting_event", "measured_at", EVENT_FLOOR))
+    # At most one row per calendar day.
+    days = [row[0] for row in repair.select(local_day(F.col("measured_at"))).distinct().collect()]
+    touched = F.col("measured_on").isin(days)
+    repaired = H.apply_event_repair(store.read("fact_waiting_event").where(touched), repair)
+    store.replace_days(_by_day(repaired), "fact_waiting_event", "measured_on", days)
+    store.replace_days(H.daily_waiting(store.read("fact_waiting_event").where(touched)),
+                       "fact_waiting_daily_snapshot", "snapshot_date", days)
+    stored = ts_literal(_event_mark(store))
     seeds = observations.select(*OBSERVATION_COLUMNS).filter(F.col("calculation_timestamp") <= stored)
     store.publish(H.last_observations(seeds), LAST_OBSERVATION_TABLE)
     return True
@@ -150,7 +165,8 @@ def repair_waiting_history(store: TableStore, observations: DataFrame) -> bool:
 
 def repair_with_report(store: TableStore, observations: DataFrame) -> DataFrame:
     """Repair both stored queue tables and return the daily summaries that were wrong."""
-    before = store.read("fact_waiting_daily_snapshot")  # stays on the version stored now
+    ensure_checkpoint_dir(store.spark)
+    before = store.read("fact_waiting_daily_snapshot").checkpoint()  # the repair replaces its files
     repair_waiting_history(store, observations)
     return H.daily_changes(before, store.read("fact_waiting_daily_snapshot"))
 

@@ -35,7 +35,7 @@ class CrawlHistory:
     def __init__(self, spark: SparkSession, state: str, rescore: dict | None = None,
                  compact_every: int = 100):
         self.spark = spark
-        self.raw = RowLog(spark, f"{state}/raw", CRAWL_SNAPSHOTS)
+        self.raw = RowLog(spark, f"{state}/raw", CRAWL_SNAPSHOTS, "update_time")
         self.ratings = ChangeLog(spark, f"{state}/hist_rating", ["rating_history_id"],
                                  RATING_SCHEMA)
         self.realtime = RowLog(spark, f"{state}/realtime", REALTIME_SCHEMA)

@@ -38,16 +38,40 @@ def test_two_increments_equal_one_full_build(spark, odd):
                             snaps.filter(F.col("update_time") < F.lit(cut.date())))
     history.refresh_history(spark, store, obs, snaps)
 
-    assert _rows(store.read("fact_waiting_event")) == _rows(H.change_events(obs))
-    assert _rows(store.read("fact_waiting_daily_snapshot")) == \
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) == _rows(H.change_events(obs))
+    assert _rows(store.read("fact_waiting_daily_snapshot").select(*H.DAILY_COLUMNS)) == \
         _rows(H.daily_waiting(H.change_events(obs)))
-    assert _rows(store.read("hist_rating")) == _rows(H.rating_history(snaps))
-    assert _rows(store.read("hist_restaurant_name")) == _rows(H.name_history(snaps))
+    assert _rows(store.read("hist_rating").select(*H.RATING_COLUMNS)) == _rows(H.rating_history(snaps))
+    assert _rows(store.read("hist_restaurant_name").select(*H.NAME_COLUMNS)) == _rows(H.name_history(snaps))
 
     changed = history.refresh_history(spark, store, obs, snaps)
     assert not any(changed.values())
 
 
+def _files(spark, store, table):
+    """Data files of a table and when each was written."""
+    return {path: os.stat(path.removeprefix("file:").replace("///", "/")).st_mtime_ns
+            for path in store.read(table).inputFiles()}
+
+
+def test_merging_a_day_leaves_the_files_of_others(spark):
+    store = _store(spark, "dated")
+    days = [dt.date(2024, 1, day) for day in (1, 2, 3, 4)]
+    schema = "key long, value string, day date"
+    first = spark.createDataFrame([(1, "a", days[0]), (2, "b", days[1]), (3, "c", days[1])], schema)
+    assert store.merge_days(first, "t", ["key"], "day")
+    before = _files(spark, store, "t")
+    second = spark.createDataFrame([(3, "C", days[1]), (4, "d", days[2])], schema)
+    assert store.merge_days(second, "t", ["key"], "day")
+    after = _files(spark, store, "t")
+    assert {path for path in before if after.get(path) == before[path]} == {
+        path for path in before if "day=2024-01-01" in path} != set()
+    assert _rows(store.read("t")) == [(1, "a", days[0]), (2, "b", days[1]), (3, "C", days[1]), (4, "d", days[2])]
+    assert not store.merge_days(second.limit(0), "t", ["key"], "day")
+    assert store.replace_days(second.limit(0), "t", "day", [days[2]])
+    assert store.last_day("t", "day") == days[1]
+
+
 def test_history_refresh_counts(spark, sf0001):
     counts = {r.table_name: r.row_count for r in history.history_refresh(spark, sf0001).collect()}
     assert counts["fact_waiting_event"] == history.waiting_change_events(spark, sf0001).count()
@@ -75,10 +99,10 @@ def test_repair_job_mends_the_stored_history(spark, odd):
     store = _store(spark, "repair")
     history.refresh_history(spark, store, early, snaps)
     full = H.change_events(obs)
-    assert _rows(store.read("fact_waiting_event")) != _rows(full)
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) != _rows(full)
     assert history.repair_waiting_history(store, obs)
-    assert _rows(store.read("fact_waiting_event")) == _rows(full)
-    assert _rows(store.read("fact_waiting_daily_snapshot")) == _rows(H.daily_waiting(full))
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) == _rows(full)
+    assert _rows(store.read("fact_waiting_daily_snapshot").select(*H.DAILY_COLUMNS)) == _rows(H.daily_waiting(full))
     assert not history.repair_waiting_history(store, obs)
     assert not history.refresh_history(spark, store, obs, snaps)["fact_waiting_event"]
 
@@ -215,13 +239,12 @@ def test_repair_reports_each_wrong_daily_summary_once(spark):
     observations = spark.createDataFrame(
         rows, "id long, waiting int, calculation_timestamp timestamp, ingested_at timestamp")
     store = _store(spark, "repair")
-    store.publish(history.incremental_events(observations), "fact_waiting_event")
-    store.publish(H.daily_waiting(store.read("fact_waiting_event")), "fact_waiting_daily_snapshot")
+    history.store_queue_history(store, history.incremental_events(observations))
     report = history.repair_with_report(store, observations)
     found = {r.restaurant_id: (r.action, r.old_max_waiting, r.new_max_waiting, r.old_event_count, r.new_event_count)
              for r in report.collect()}
     assert found == {1: ("update", 6, 9, 2, 3), 2: ("insert", None, 3, None, 1)}
-    assert _rows(store.read("fact_waiting_event")) == _rows(H.change_events(observations))
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) == _rows(H.change_events(observations))
     assert history.repair_with_report(store, observations).isEmpty()
 
 
