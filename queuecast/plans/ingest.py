@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,7 +118,7 @@ def place_ingest(spark: SparkSession, root: str) -> DataFrame:
 def listing_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl run: places fetched, restaurants, distinct restaurants and joined with details."""
     responses = load(spark, root, "search_responses")
-    return I.funnel_counts(responses, place_ingest(spark, root))
+    return I.funnel_counts(responses, I.places_per_run(place_ingest(spark, root)))
 
 
 def run_place_ingest(spark: SparkSession, root: str, snapshot_root: str,
@@ -138,10 +138,16 @@ def run_place_ingest(spark: SparkSession, root: str, snapshot_root: str,
     snapshot = I.ingest_places(responses, load(spark, root, "place_pages"),
                                load(spark, root, "chart_images"))
     columns = StructType.fromDDL(PLACE_ROW).names
-    csv_snapshot.write_snapshot(snapshot.select(*columns, F.col("update_time").alias("crawl_date"), "run_id"),
+    # Rows are counted as they are written, so pages and charts are read once. The other
+    # figures lie before shuffles, where rows of a lost executor would be counted again.
+    runs = [row.run_id for row in replies.select("run_id").distinct().collect()]  # one per weekly crawl
+    written = Observation("places per run")
+    counted = snapshot.observe(written, F.count(F.lit(1)).alias("all"),
+                               *[F.count_if(F.col("run_id") == run).alias(str(run)) for run in runs])
+    csv_snapshot.write_snapshot(counted.select(*columns, F.col("update_time").alias("crawl_date"), "run_id"),
                                 snapshot_root, ["crawl_date", "run_id"])
-    store.publish(I.funnel_counts(responses, snapshot), "listing_funnel_counts",
-                  skip_empty=False)
+    joined = spark.createDataFrame([(run, written.get[str(run)]) for run in runs], "run_id long, after_join long")
+    store.publish(I.funnel_counts(responses, joined), "listing_funnel_counts", skip_empty=False)
     return snapshot
 
 
