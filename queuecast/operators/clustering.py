@@ -1,11 +1,10 @@
 """Model input vectors, scaling and nearest-centre assignment of places.
 
-The fitted model is two small tables: ``model_features`` (position, name,
-offset, scale) and ``model_centroids`` (cluster, center). Each is folded into
-one sorted array by a global aggregate and attached to every row as an
-uncorrelated scalar subquery, so scoring is a per-row projection with no join
-or shuffle of the place data. The model's size is fixed by its fit, not by
-the data, and ``model_checks`` validates it before use.
+The fitted model is two tables: ``model_features`` (position, name, offset,
+scale) and ``model_centroids`` (cluster, center). What all places share is
+attached to every row as an uncorrelated scalar subquery; what depends on a
+place's category is joined by its name. ``model_checks`` validates the model
+before use.
 """
 
 from __future__ import annotations
@@ -49,21 +48,50 @@ def model_vector(layout: str = "_layout") -> Column:
                   f"ELSE IF(f.name = concat('{CATEGORY_PREFIX}', level2), 1.0D, 0.0D) END)")
 
 
-def scale_vector(vector: str, layout: str) -> Column:
-    """(x - offset) / scale per feature, a zero scale taken as 1."""
-    return F.expr(f"zip_with(`{vector}`, `{layout}`, "
-                  f"(x, f) -> (x - f.offset) / IF(f.scale = 0, 1.0D, f.scale))")
+def _model_columns(model_features: DataFrame, model_centroids: DataFrame) -> DataFrame:
+    """Model features with ``scale`` never 0 and ``at``, their value in each centre.
 
+    A centre whose length is not the number of features stops the job.
+    """
+    f = model_features.withColumns({"_centres": centre_list(model_centroids),
+                                    "_size": model_features.agg(F.count(F.lit(1))).scalar()})
+    return f.select(
+        "name", "offset", F.expr("IF(scale = 0, 1.0D, scale)").alias("scale"),
+        F.expr("transform(_centres, c -> IF(size(c.center) = _size, get(c.center, position), "
+               "CAST(raise_error('a cluster centre does not match the model features') AS DOUBLE)))").alias("at"))
 
-def squared_distances(scaled: str, centres: str) -> Column:
-    """Squared Euclidean distance of the ``scaled`` vector to every centre.
 
-    A centre whose length is not the number of features stops the job.
+def squared_distances(places: DataFrame, model_features: DataFrame, model_centroids: DataFrame) -> DataFrame:
+    """Add ``_dist``, the squared distance of each place's scaled vector to every centre.
+
+    A place has one category at most. So the share of all category features is that of a
+    place without any, summed once for the model, and a correction for the place's own
+    category, joined by name. The work per place doesn't grow with the categories.
     """
-    return F.expr(f"transform(`{centres}`, c -> IF(size(c.center) = size(`{scaled}`), "
-                  f"aggregate(zip_with(c.center, `{scaled}`, "
-                  f"(a, b) -> (a - b) * (a - b)), 0.0D, (acc, v) -> acc + v), "
-                  f"CAST(raise_error('a cluster centre does not match the model features') AS DOUBLE)))")
+    columns = _model_columns(model_features, model_centroids)
+    is_number = F.col("name").isin(NUMERIC_FEATURES)
+
+    def share(value: str) -> str:
+        return f"transform(at, a -> pow(({value} - offset) / scale - a, 2))"
+
+    categories = columns.where(~is_number).select("name", F.expr(share("0.0D")).alias("without"),
+                                                  F.expr(share("1.0D")).alias("with"))
+    own = categories.select(F.col("name").alias("_name"), F.expr(
+        "zip_with(`with`, without, (a, b) -> a - b)").alias("_own"))
+    nothing = categories.agg(F.expr(
+        "aggregate(collect_list(without), CAST(NULL AS ARRAY<DOUBLE>), "
+        "(total, w) -> IF(total IS NULL, w, zip_with(total, w, (a, b) -> a + b)))")).scalar()
+    numbers = columns.where(is_number).agg(F.collect_list(F.struct("name", "offset", "scale", "at"))).scalar()
+
+    values = " ".join(f"WHEN '{n}' THEN CAST({c} AS DOUBLE)" for n, c in FEATURE_SOURCES.items())
+    df = places.withColumns({"_nothing": nothing, "_numbers": numbers,
+                             "_name": F.concat(F.lit(CATEGORY_PREFIX), F.col("level2"))})
+    df = df.join(own, "_name", "left").withColumn("_scaled", F.expr(
+        f"transform(_numbers, f -> (CASE f.name {values} END - f.offset) / f.scale)"))
+    return df.withColumn("_dist", F.expr(
+        "transform(_centres, (c, i) -> coalesce(get(_nothing, i), 0.0D) + coalesce(get(_own, i), 0.0D) + "
+        "aggregate(zip_with(_numbers, _scaled, (f, x) -> pow(x - get(f.at, i), 2)), 0.0D, (total, v) -> total + v))")) \
+        .drop("_nothing", "_numbers", "_name", "_own", "_scaled")
 
 
 def nearest_centre(distances: str, centres: str) -> tuple[Column, Column]:
@@ -76,15 +104,11 @@ def nearest_centre(distances: str, centres: str) -> tuple[Column, Column]:
 
 def assign_clusters(places: DataFrame, model_features: DataFrame,
                     model_centroids: DataFrame) -> DataFrame:
-    """Add ``features``, ``scaled``, ``cluster`` and ``distance`` to places with place fields."""
-    df = places.withColumns({"_layout": feature_layout(model_features),
-                             "_centres": centre_list(model_centroids)})
-    df = df.withColumn("features", model_vector("_layout"))
-    df = df.withColumn("scaled", scale_vector("features", "_layout"))
-    df = df.withColumn("_dist", squared_distances("scaled", "_centres"))
+    """Add ``cluster`` and ``distance`` to places with place fields."""
+    df = squared_distances(places.withColumn("_centres", centre_list(model_centroids.select(
+        "cluster", F.array().cast("array<double>").alias("center")))), model_features, model_centroids)
     cluster, dist = nearest_centre("_dist", "_centres")
-    return df.withColumns({"cluster": cluster, "distance": dist}) \
-        .drop("_dist", "_layout", "_centres")
+    return df.withColumns({"cluster": cluster, "distance": dist}).drop("_dist", "_centres")
 
 
 KNOWN_NAMES = NUMERIC_FEATURES

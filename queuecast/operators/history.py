@@ -61,6 +61,45 @@ def last_observations(observations: DataFrame) -> DataFrame:
     return best.select("id", "_b.waiting", "_b.calculation_timestamp", "_b.ingested_at")
 
 
+def day_borders(observations: DataFrame) -> DataFrame:
+    """Per place and Seoul day its first and its last kept observation, as structs ``first`` and ``last``."""
+    row = F.struct("waiting", "calculation_timestamp", "ingested_at")
+    # Of one instant's observations the later arrival counts, so earlier times come with larger stamps.
+    earliest = F.struct(-F.unix_micros("calculation_timestamp"), "ingested_at",
+                        F.col("waiting").isNotNull().alias("_has"), "waiting")
+    return observations.groupBy("id", local_day(F.col("calculation_timestamp")).alias("day")).agg(
+        F.max_by(row, earliest).alias("first"), F.max_by(row, _winner_order()).alias("last"))
+
+
+def border_observations(borders: DataFrame, *which: str) -> DataFrame:
+    """The observations in columns ``which`` of ``day_borders``, as rows."""
+    rows = borders.select("id", F.explode(F.array(*which)).alias("row")).where("row is not null")
+    return rows.select("id", "row.waiting", "row.calculation_timestamp", "row.ingested_at")
+
+
+def neighbour_borders(borders: DataFrame, slices: DataFrame) -> DataFrame:
+    """For each place's day in ``slices`` (id, day): the last observation before it and the first one after."""
+    days = borders.join(slices.select("id").distinct(), "id", "left_semi").unionByName(
+        slices, allowMissingColumns=True).groupBy("id", "day").agg(F.max("first").alias("first"),
+                                                                   F.max("last").alias("last"))
+    by_day = Window.partitionBy("id").orderBy("day")
+    return (days.withColumns({
+        "before": F.last("last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        "after": F.first("first", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))})
+        .join(slices, ["id", "day"], "left_semi").select("id", "day", "before", "after"))
+
+
+def events_in_slices(events: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Events on the days of ``neighbour_borders``, or at the first observation after one of them."""
+    days = neighbours.select(F.col("id").alias("restaurant_id"), F.col("day").alias("_day"), F.lit(True).alias("_inside"))
+    firsts = neighbours.where("after is not null").select(
+        F.col("id").alias("restaurant_id"), F.col("after.calculation_timestamp").alias("measured_at"),
+        F.lit(True).alias("_next")).distinct()
+    return (events.withColumn("_day", local_day(F.col("measured_at")))
+            .join(days, ["restaurant_id", "_day"], "left").join(firsts, ["restaurant_id", "measured_at"], "left")
+            .where("_inside or _next").select(*EVENT_COLUMNS))
+
+
 def daily_waiting(events: DataFrame) -> DataFrame:
     """Per Seoul day and place: mean and max of non-NULL queue values and the event count."""
     return events.groupBy(local_day(F.col("measured_at")).alias("snapshot_date"),

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.functions.time import local_day, ts_literal
+from queuecast.functions.time import local_day, local_midnight, ts_literal
 from queuecast.operators import history as H
 from queuecast.plans.common import TIEBREAK_SQL, load
 from queuecast.session import ensure_checkpoint_dir, fresh_folder
@@ -27,6 +27,8 @@ LATE_REPAIR_CUT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 # Per-place last queue observation seen, the seed of the next incremental run.
 LAST_OBSERVATION_TABLE = "waiting_last_observation"
+# Each place's first and last observation of every day: what a repaired day is compared with.
+DAY_BORDER_TABLE = "waiting_day_borders"
 OBSERVATION_COLUMNS = ["id", "waiting", "calculation_timestamp", "ingested_at"]
 
 # Keys of each history table, and the date by which it is stored.
@@ -122,6 +124,7 @@ def refresh_history(spark: SparkSession, store: TableStore, observations: DataFr
         stored = ts_literal(_event_mark(store))
         seeds = rows.filter(F.col("calculation_timestamp") <= stored)
         store.publish(H.last_observations(seeds), LAST_OBSERVATION_TABLE)
+        _extend_day_borders(store, new)
 
     changed["fact_waiting_daily_snapshot"] = False
     daily_missing = not store.exists("fact_waiting_daily_snapshot")
@@ -139,27 +142,74 @@ def refresh_history(spark: SparkSession, store: TableStore, observations: DataFr
     return changed
 
 
-def repair_waiting_history(store: TableStore, observations: DataFrame) -> bool:
-    """Correct stored queue events that late observations made wrong; True if any was.
+def _extend_day_borders(store: TableStore, observations: DataFrame) -> None:
+    """Take observations into the stored first and last ones of their days."""
+    found = H.day_borders(observations)
+    if store.exists(DAY_BORDER_TABLE):
+        stored = store.read(DAY_BORDER_TABLE).join(found.select("id", "day"), ["id", "day"], "left_semi")
+        found = H.day_borders(H.border_observations(found.unionByName(stored), "first", "last"))
+    store.merge_days(found, DAY_BORDER_TABLE, ["id", "day"], "day")
 
-    Compares the stored events with those of all observations, applies the
-    difference, summarises the touched Seoul days anew, and renews each place's
-    last observation, from which ``refresh_history`` goes on.
+
+def repair_late_arrivals(store: TableStore, observations: DataFrame, since: dt.datetime) -> bool:
+    """Correct stored queue events that observations arriving from ``since`` on made wrong; True if any was.
+
+    Late observations touch single days of single places. Only these days'
+    observations and stored events are read; the observations next to them come from
+    the stored borders of each day. ``repair_waiting_history`` compares everything.
     """
     ensure_checkpoint_dir(store.spark)
-    repair = H.event_diff(H.change_events(observations), store.read("fact_waiting_event")).checkpoint()
-    if repair.isEmpty():
+    mark = ts_literal(_event_mark(store))
+    known = observations.select(*OBSERVATION_COLUMNS, local_day(F.col("calculation_timestamp")).alias("day")) \
+        .where(F.col("calculation_timestamp") <= mark)
+    slices = known.where(F.col("ingested_at") >= ts_literal(since)).select("id", "day").distinct().checkpoint()
+    days = [row[0] for row in slices.select("day").distinct().collect()]  # at most one per calendar day
+    if not days:
         return False
+    # The range reaches the scan, so files and row groups of other times are skipped.
+    touched = (known.where((F.col("calculation_timestamp") >= local_midnight(F.lit(min(days))))
+                           & (F.col("calculation_timestamp") < local_midnight(F.lit(max(days) + dt.timedelta(1)))))
+               .join(slices, ["id", "day"], "left_semi").select(*OBSERVATION_COLUMNS))
+    near = H.neighbour_borders(store.read(DAY_BORDER_TABLE), slices).checkpoint()
+    events = H.change_events(touched.unionByName(H.border_observations(near, "before", "after")))
+    after = near.select(local_day(F.col("after.calculation_timestamp"))).where("after is not null").distinct()
+    stored = store.read("fact_waiting_event").where(F.col("measured_on").isin(days + [row[0] for row in after.collect()]))
+    repair = H.event_diff(H.events_in_slices(events, near).where(F.col("measured_at") <= mark),
+                          H.events_in_slices(stored, near)).checkpoint()
+    _extend_day_borders(store, touched)
+    store.publish(H.last_observations(store.read(LAST_OBSERVATION_TABLE).unionByName(touched)), LAST_OBSERVATION_TABLE)
+    return _apply_repair(store, repair)
+
+
+def _apply_repair(store: TableStore, repair: DataFrame) -> bool:
+    """Change the stored events by repair rows and summarise their Seoul days anew; False without any."""
     # At most one row per calendar day.
     days = [row[0] for row in repair.select(local_day(F.col("measured_at"))).distinct().collect()]
+    if not days:
+        return False
     touched = F.col("measured_on").isin(days)
     repaired = H.apply_event_repair(store.read("fact_waiting_event").where(touched), repair)
     store.replace_days(_by_day(repaired), "fact_waiting_event", "measured_on", days)
     store.replace_days(H.daily_waiting(store.read("fact_waiting_event").where(touched)),
                        "fact_waiting_daily_snapshot", "snapshot_date", days)
+    return True
+
+
+def repair_waiting_history(store: TableStore, observations: DataFrame) -> bool:
+    """Correct stored queue events that late observations made wrong; True if any was.
+
+    Compares the stored events with those of all observations, applies the
+    difference, summarises the touched Seoul days anew, and renews each place's
+    last observation, from which ``refresh_history`` goes on.
+    """
+    ensure_checkpoint_dir(store.spark)
+    repair = H.event_diff(H.change_events(observations), store.read("fact_waiting_event")).checkpoint()
+    if not _apply_repair(store, repair):
+        return False
     stored = ts_literal(_event_mark(store))
     seeds = observations.select(*OBSERVATION_COLUMNS).filter(F.col("calculation_timestamp") <= stored)
     store.publish(H.last_observations(seeds), LAST_OBSERVATION_TABLE)
+    _extend_day_borders(store, seeds)
     return True
 
 

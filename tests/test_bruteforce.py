@@ -168,6 +168,37 @@ def test_model_checks(spark, sf001):
         require_valid_model(bad_features, centroids)
 
 
+def _dense(day, features):
+    """Scaled vectors of places in id order, one number per model feature."""
+    import numpy as np
+    from queuecast.operators.clustering import feature_layout, model_vector
+    rows = day.withColumn("_layout", feature_layout(features)).select("id", model_vector("_layout").alias("x"))
+    layout = features.orderBy("position").collect()
+    offset, scale = (np.array([row[name] for row in layout]) for name in ("offset", "scale"))
+    return (np.array([row.x for row in rows.orderBy("id").collect()]) - offset) / np.where(scale == 0, 1, scale)
+
+
+def test_clusters_equal_those_of_dense_vectors(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from queuecast.operators.clustering import FEATURE_SOURCES, assign_clusters
+    rng = np.random.default_rng(4)
+    names = [*FEATURE_SOURCES, *(f"category_k{i}" for i in range(3000))]
+    features = spark.createDataFrame(
+        [(i, name, float(rng.normal()) if i < 7 else 0.001, float(rng.choice([0, 0.03, 2])))
+         for i, name in enumerate(names)], "position int, name string, offset double, scale double")
+    centroids = spark.createDataFrame([(c, rng.normal(size=len(names)).tolist()) for c in range(4)],
+                                      "cluster int, center array<double>")
+    day = spark.range(60).select("id", F.when(F.col("id") % 7 > 0, F.format_string("k%d", F.col("id") * 53)).alias("level2"), *[
+        ((F.col("id") * (i + 3)) % (5 + i)).cast("double").alias(name)
+        for i, name in enumerate(FEATURE_SOURCES.values())])
+    centres = np.array([row.center for row in centroids.orderBy("cluster").collect()])
+    distances = ((_dense(day, features)[:, None] - centres) ** 2).sum(axis=2)
+    found = assign_clusters(day, features, centroids).orderBy("id").collect()
+    assert [row.cluster for row in found] == distances.argmin(axis=1).tolist()
+    assert np.allclose([row.distance for row in found], distances.min(axis=1))
+
+
 def test_cluster_fit_is_a_lloyd_fixed_point(spark, sf001):
     import numpy as np
     from queuecast.operators.clustering import assign_clusters
@@ -176,11 +207,11 @@ def test_cluster_fit_is_a_lloyd_fixed_point(spark, sf001):
     model = fit_clusters(day, k=5)
     centres = {r.cluster: np.array(r.center) for r in model.centroids.collect()}
     sizes = {r.cluster: r.size for r in model.sizes.collect()}
-    x = np.array([r.scaled for r in assign_clusters(day, model.features, model.centroids)
-                  .orderBy("id").collect()])
+    x = _dense(day, model.features)
     ids = sorted(centres)
     d = np.stack([((x - centres[c]) ** 2).sum(axis=1) for c in ids], axis=1)
-    assign = np.array(ids)[d.argmin(axis=1)]
+    assign = np.array([r.cluster for r in assign_clusters(day, model.features, model.centroids).orderBy("id").collect()])
+    assert (assign == np.array(ids)[d.argmin(axis=1)]).all()
     assert len(centres) == 5 and all(sizes[c] > 0 for c in ids)
     for c in ids:
         assert sizes[c] == int((assign == c).sum())

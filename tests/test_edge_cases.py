@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast.functions.hourly import profile_is_valid
-from queuecast.operators.clustering import ModelCheckFailed, squared_distances
+from queuecast.operators.clustering import FEATURE_SOURCES, ModelCheckFailed, assign_clusters
 from queuecast.operators.ranking import global_position
 from queuecast.operators.search import parse_body
 from queuecast.plans import history, places, serving
@@ -50,9 +50,12 @@ def test_hourly_profile_rejects_text_after_the_list(spark):
 
 
 def test_centre_of_the_wrong_length_stops_the_job(spark):
-    rows = spark.sql("SELECT array(1D, 2D) AS x, array(named_struct('cluster', 0, 'center', array(1D))) AS centres")
+    features = spark.createDataFrame([(0, "category_a", 0.0, 1.0), (1, "category_b", 0.0, 1.0)],
+                                     "position int, name string, offset double, scale double")
+    short = spark.createDataFrame([(0, [1.0])], "cluster int, center array<double>")
+    place = spark.range(1).select("id", F.lit("a").alias("level2"), *[F.lit(1.0).alias(c) for c in FEATURE_SOURCES.values()])
     with pytest.raises(Exception, match="does not match the model features"):
-        rows.select(squared_distances("x", "centres")).collect()
+        assign_clusters(place, features, short).collect()
 
 
 @pytest.mark.parametrize("query", [places.cluster_assignment, places.category_one_hot, places.static_features,

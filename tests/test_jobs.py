@@ -107,6 +107,32 @@ def test_repair_job_mends_the_stored_history(spark, odd):
     assert not history.refresh_history(spark, store, obs, snaps)["fact_waiting_event"]
 
 
+def test_late_arrivals_are_repaired_from_their_own_days(spark, odd):
+    obs = load(spark, odd, "waiting_observations").checkpoint()
+    snaps = load(spark, odd, "crawl_snapshots").limit(0)
+    since = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    arrived = F.col("ingested_at") < F.lit("2024-04-01").cast("timestamp")
+    store = _store(spark, "late")
+    history.refresh_history(spark, store, obs.where(arrived), snaps)
+    mark = store.read("fact_waiting_event").agg(F.max("measured_at").alias("mark")).first().mark
+    known = obs.where(F.col("calculation_timestamp") <= F.lit(mark))
+    full = H.change_events(known).where(F.col("measured_at") <= F.lit(mark))
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) != _rows(full)
+
+    # Other observations than those of the places and days touched are not even there.
+    day = H.local_day(F.col("calculation_timestamp"))
+    slices = known.where(~arrived).select("id", day.alias("day")).distinct()
+    only = known.withColumn("day", day).join(slices, ["id", "day"], "left_semi").drop("day")
+    assert only.count() < 0.5 * known.count()
+    assert history.repair_late_arrivals(store, only, since)
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) == _rows(full)
+    assert _rows(store.read("fact_waiting_daily_snapshot").select(*H.DAILY_COLUMNS)) == _rows(H.daily_waiting(full))
+    assert not history.repair_late_arrivals(store, only, since)
+    # The next increment goes on from the repaired tables.
+    history.refresh_history(spark, store, obs, snaps)
+    assert _rows(store.read("fact_waiting_event").select(*H.EVENT_COLUMNS)) == _rows(H.change_events(obs))
+
+
 def test_csv_snapshot_round_trip(spark):
     # Text values below are made up for the test.
     rows = [(1, 'a, "quoted"\nname', "", None, "가 > 나", " ", None, 126.12345678901234,
