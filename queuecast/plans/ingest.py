@@ -156,6 +156,20 @@ def place_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return I.backfilled(I.stored_history(load(spark, root, "crawl_snapshots")), place_ingest(spark, root))
 
 
+def store_history_backfill(spark: SparkSession, root: str, store: TableStore, table: str = "place_history") -> bool:
+    """Add the rebuilt places that the stored history lacks to it; False if it lacks none.
+
+    A missing table is first filled from the crawl rows. Stored rows are never
+    changed, and only days that gain rows are written.
+    """
+    keys = ["id", "update_time"]
+    if not store.exists(table):
+        store.merge_days(I.stored_history(load(spark, root, "crawl_snapshots")), table, keys, "update_time")
+    history = store.read(table).select(*I.HISTORY_COLUMNS)
+    filled = I.backfilled(history, place_ingest(spark, root))
+    return store.merge_days(filled.join(history.select(*keys), keys, "left_anti"), table, keys, "update_time")
+
+
 class SnapshotLoadFailed(RuntimeError):
     """The dated snapshot could not be loaded; the published table is unchanged."""
 

@@ -10,6 +10,7 @@ from queuecast.operators import observations as O
 from queuecast.operators import validation as V
 from queuecast.operators.places import kept_crawls, latest_state, with_place_fields
 from queuecast.plans.common import TIEBREAK_SQL, load
+from queuecast.session import ensure_checkpoint_dir
 from queuecast.sources.store import TableStore
 
 
@@ -46,10 +47,18 @@ def snapshot_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_validated(store: TableStore, classified: DataFrame, name: str) -> None:
     """Write clean rows to ``<name>_validated`` and quarantined rows to ``<name>_quarantine``."""
+    ensure_checkpoint_dir(store.spark)
+    classified = classified.checkpoint()  # both tables come from one classification
     store.publish(V.clean(classified), f"{name}_validated", skip_empty=False)
     store.publish(V.quarantined(classified), f"{name}_quarantine", skip_empty=False)
 
 
+def store_validated(spark: SparkSession, root: str, store: TableStore) -> None:
+    """Validate all queue observations and crawl rows into clean and quarantine tables."""
+    publish_validated(store, V.classify_observations(load(spark, root, "waiting_observations")), "waiting_observations")
+    publish_validated(store, V.classify_snapshots(load(spark, root, "crawl_snapshots")), "crawl_snapshots")
+
+
 # Reference SQL (DuckDB dialect) stating what the profile queries return.
 WAITING_HOUR_PROFILE_SQL = """
 WITH kept AS (

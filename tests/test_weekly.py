@@ -108,3 +108,42 @@ def test_ingest_counts_places_as_it_writes_them(spark, sf0001):
     counts = {row.run_id: row.after_join for row in store.read("listing_funnel_counts").collect()}
     assert {run: n for run, n in counts.items() if n} == dict(map(tuple, ingest.places_per_run(snapshot).collect()))
     assert len(counts) == load(spark, sf0001, "search_responses").select("run_id").distinct().count()
+
+
+def test_backfill_adds_rebuilt_places_to_the_stored_history_once(spark, sf0001):
+    from queuecast.plans.ingest import place_history_backfill, store_history_backfill
+    store = _store(spark)
+    expected = place_history_backfill(spark, sf0001).checkpoint()
+    added = expected.where("source = 'rebuilt'").count()
+    assert store_history_backfill(spark, sf0001, store) == (added > 0)
+    assert _rows(store.read("place_history").select(*expected.columns)) == _rows(expected)
+    assert not store_history_backfill(spark, sf0001, store)
+    # A gap in the stored history is filled again, and nothing else changes.
+    gap = place_ingest(spark, sf0001).select("id", "update_time").first()
+    day = store.read("place_history").where(F.col("update_time") == F.lit(gap.update_time))
+    store.replace_days(day.where(F.col("id") != gap.id), "place_history", "update_time", [gap.update_time])
+    assert store_history_backfill(spark, sf0001, store)
+    found = store.read("place_history")
+    assert found.count() == expected.count()
+    assert found.where((F.col("id") == gap.id) & (F.col("update_time") == F.lit(gap.update_time))).first().source == "rebuilt"
+
+
+def test_validation_parts_clean_from_quarantined_rows(spark, sf0001):
+    from queuecast.plans import observations
+    store = _store(spark)
+    observations.store_validated(spark, sf0001, store)
+    for name, query in (("waiting_observations", observations.observation_validate),
+                        ("crawl_snapshots", observations.snapshot_validate)):
+        bad = store.read(f"{name}_quarantine")
+        assert _rows(bad) == _rows(query(spark, sf0001)) and bad.where("reason is null").isEmpty()
+        assert store.read(f"{name}_validated").count() + bad.count() == load(spark, sf0001, name).count()
+
+
+def test_a_fitted_model_serves_once_written(spark, sf0001):
+    from queuecast.plans import places as jobs
+    folder = fresh_folder(spark, "model")
+    model = jobs.fit_model(spark, sf0001, k=3)
+    jobs.write_model(model, folder)
+    written = fitted_model_tables(spark, folder)
+    sizes = clustering.assign_clusters(jobs.day_places(spark, sf0001), *written).groupBy("cluster").count()
+    assert dict(map(tuple, sizes.collect())) == {row.cluster: row.size for row in model.sizes.collect()}
