@@ -37,8 +37,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
-MAX_ATOMS = 14  # longest candidate segment, in atoms
-REACH = 24  # characters around a number or at sign that are searched with it
+MAX_ATOMS = 64  # longest candidate segment, in atoms
+REACH = 24  # characters around a number or at sign that are searched with it, if no word goes on there
+LONGEST_NAME, LONGEST_DOMAIN = 64, 255  # of an e-mail address
 MIN_DIGITS = 7  # fewer digits are never a number of interest
 _ATOM = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.DOTALL)
 
@@ -91,8 +92,11 @@ _CUES = [re.compile(p, re.IGNORECASE) for p in (
     r"(?:ip|host|server|address)\W*$", r"(?:mail|contact|write to)\W*$",
     r"(?:order|invoice|id|version|isbn|no|ref|part|date)\W*$")]
 _AT = re.compile(r"[\w.%+-]+ ?[(\[]?@[)\]]? ?[\w-]+(?: ?\. ?[\w-]+)*")
+_GOES_ON = re.compile(r"[\w-]|\.[\w-]")  # after a domain that isn't complete
+_YEARS = re.compile(r"(?:(?:19|20)[0-9]{2}[ ().-]*)+")
 _GROUPED = re.compile(r"[+(]?[0-9]+(?:[ ().-]{1,2}[0-9]+)*")
 N_FEATURES = 28
+IS_ADDRESS, HAS_CHECK_DIGIT = 1, 9  # features that every e-mail address and every card number has
 
 
 def segment_features(text: str, start: int, end: int) -> np.ndarray | None:
@@ -100,7 +104,9 @@ def segment_features(text: str, start: int, end: int) -> np.ndarray | None:
     segment = text[start:end]
     digits = _digits(segment)
     is_address = bool(_AT.fullmatch(segment))
-    if not is_address and (len(digits) < MIN_DIGITS or not _GROUPED.fullmatch(segment)):
+    if is_address and ("." not in segment.partition("@")[2] or _GOES_ON.match(text, end)):
+        return None
+    if not is_address and (len(digits) < MIN_DIGITS or not _GROUPED.fullmatch(segment) or _YEARS.fullmatch(segment)):
         return None
     before, after = text[max(0, start - 16):start], text[end:end + 1]
     groups = re.findall(r"[0-9]+", segment)
@@ -133,6 +139,8 @@ def best_segments(text: str, start: int, end: int, weights: np.ndarray) -> list[
                 values = segment_features(text, cuts[i], cuts[j])
                 if values is not None:
                     scores = weights @ values
+                    scores[KINDS.index("email")] += 0 if values[IS_ADDRESS] else -np.inf
+                    scores[KINDS.index("card")] += 0 if values[HAS_CHECK_DIGIT] else -np.inf
                     kind = int(scores.argmax())
                     if best[i][0] + scores[kind] > choice[0]:
                         choice = (best[i][0] + float(scores[kind]), i, kind, values)
@@ -214,6 +222,16 @@ def _free_parts(anchors: list[tuple[int, int]], taken: list[tuple[int, int]]) ->
             yield free, end, before if free == start else free, taken[after][0] if after < len(taken) else sys.maxsize
 
 
+def _search_range(text: str, start: int, end: int, low: int, high: int) -> tuple[int, int]:
+    """The text around an anchor to search, within low and high, without cutting an address short."""
+    begin, stop = max(low, start - REACH), min(len(text), high, end + REACH)
+    while begin > max(low, start - REACH - LONGEST_NAME) and text[begin - 1] in _LOCAL:
+        begin -= 1
+    while stop < min(len(text), high, end + REACH + LONGEST_DOMAIN) and text[stop] in _LOCAL:
+        stop += 1
+    return begin, stop
+
+
 def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """Spans found by the random field that overlap none of the base spans."""
     anchors = [m.span() for m in _NUMBERS.finditer(text) if m.end() - m.start() >= MIN_DIGITS]
@@ -227,8 +245,7 @@ def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     for start, end, low, high in _free_parts(sorted(anchors), sorted((start, end) for start, end, _ in base)):
         if start < done or text[start] != "@" and end - start < MIN_DIGITS:
             continue
-        spans = [span for span, _ in best_segments(text, max(done, low, start - REACH), min(len(text), high, end + REACH),
-                                                   weights)]
+        spans = [span for span, _ in best_segments(text, *_search_range(text, start, end, max(done, low), high), weights)]
         found += spans
         done = max([done, *(span[1] for span in spans)])
     return found

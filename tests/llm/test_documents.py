@@ -201,3 +201,14 @@ def test_elements_without_end_tag_do_not_swallow_the_page():
         for after in ["", '<svg class="icon"><path d="M0"/></svg><button>Go</button><div></div><p></p>']:
             assert _article(f"<body>{before}{article}{after}</body>") == f"{line} {line}", (before, after)
     assert _article(f"<article><p>{line}<p hidden>Not shown at all, never.<p>{line}</article>") == f"{line} {line}"
+
+
+def test_added_addresses_are_found_whole():
+    # Made-up addresses and numbers.
+    weights = personal_data.learned_weights()
+    for address in ("bartholomew.featherstonehaugh @ example.com", "jo.m.smith-jones @ mail.example.co.uk",
+                    "a" * 60 + " @ " + "b" * 50 + ".example.org"):
+        text = f"write to {address} today"
+        assert personal_data.personal_spans(text, weights)[1] == [(9, 9 + len(address), "email")]
+    for text in ("in the years 1990-2000 2001-2010 it", "where x@y holds"):
+        assert not personal_data.personal_spans(text, weights)[1]
