@@ -200,6 +200,39 @@ def name_change_feed(history: DataFrame) -> DataFrame:
         .select("restaurant_id", "changed_at", "prev_name", "new_name")
 
 
+VERSIONED_TEXTS = ["place_name", "category_name", "address_name", "road_address_name", "phone"]
+
+
+def place_versions(kept: DataFrame) -> DataFrame:
+    """Every version of a place's texts with its period, from one row per (id, update_time).
+
+    A crawl starts a new version when a text differs from the crawl before,
+    regardless of case, white space and Unicode form; NULL equals empty text.
+    valid_to is the start of the next version, NULL for the current one.
+    """
+    by_crawl = Window.partitionBy("id").orderBy("update_time")  # at most one row per crawl day
+    texts = F.struct(*VERSIONED_TEXTS)
+    rows = kept.select("id", "update_time", texts.alias("_texts")).withColumn(
+        "_previous", F.lag("_texts").over(by_crawl))
+
+    def compared(column: str, name: str) -> Column:
+        # Only texts that differ as stored reach the Python normaliser.
+        differs = ~F.col(f"_texts.{name}").eqNullSafe(F.col(f"_previous.{name}"))
+        return F.coalesce(normalized_name(F.when(differs, F.col(f"{column}.{name}"))), F.lit(""))
+
+    changed = F.col("_previous").isNull()
+    for name in VERSIONED_TEXTS:
+        changed |= compared("_texts", name) != compared("_previous", name)
+    versions = (rows.withColumn("_changed", changed)
+                .withColumn("_version", F.count_if("_changed").over(by_crawl))
+                .groupBy("id", "_version").agg(
+                    F.min("update_time").alias("valid_from"), F.count(F.lit(1)).alias("crawls"),
+                    F.max_by("_texts", "update_time").alias("_texts")))
+    return versions.select(
+        "id", "valid_from", F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from")).alias("valid_to"),
+        "crawls", "_texts.*")
+
+
 def event_diff(full: DataFrame, incremental: DataFrame) -> DataFrame:
     """Repair rows turning ``incremental`` events into ``full``: insert, delete or update."""
     f = full.select("event_id", *[F.col(c).alias(f"f_{c}") for c in EVENT_COLUMNS[1:]],

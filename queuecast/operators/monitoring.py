@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.time import format_local_time, ts_literal
@@ -76,3 +76,39 @@ def failure_windows(log: DataFrame, time: str = "logical_date", keys: Sequence[s
         F.count(F.lit(1)).alias(count)).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         *keys, count)
+
+
+def failure_incidents(dag_run: DataFrame, task_instance: DataFrame) -> DataFrame:
+    """One row per incident: the failed runs of a job between two successful ones, with its recovery.
+
+    Runs are taken in order of queued_at, then id; those neither failed nor
+    successful are passed over. An incident is named by the number of successful
+    runs before it, counted within each day and carried over the days, so a job
+    with very many runs spreads over tasks.
+    """
+    succeeded = F.col("state") == "success"
+    runs = dag_run.filter(F.col("state").isin("success", "failed")).select(
+        "id", "dag_id", "run_id", "state", "queued_at", "end_date", F.to_date("queued_at").alias("_day"))
+    earlier_days = Window.partitionBy("dag_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy("dag_id", "_day").agg(F.count_if(succeeded).alias("_count")).select(
+        "dag_id", "_day", F.coalesce(F.sum("_count").over(earlier_days), F.lit(0)).alias("_before"))
+    same_day = Window.partitionBy("dag_id", "_day").orderBy("queued_at", "id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # A successful run has the same number as the failed ones that it ends.
+    numbered = runs.join(days, ["dag_id", "_day"]).withColumn(
+        "_incident", F.col("_before") + F.coalesce(F.count_if(succeeded).over(same_day), F.lit(0)))
+
+    failed = F.col("state") == "failed"
+    incidents = numbered.groupBy("dag_id", "_incident").agg(
+        F.min(F.when(failed, F.struct("queued_at", "id"))).alias("_first"),
+        F.max(F.when(failed, F.col("queued_at"))).alias("last_queued_at"),
+        F.count_if(failed).alias("failed_runs"),
+        F.max(succeeded).alias("recovered"),
+        F.max(F.when(succeeded, F.col("end_date"))).alias("recovered_at")).filter("failed_runs > 0")
+    tasks = (numbered.filter(failed).select("dag_id", "run_id", "_incident")
+             .join(task_instance.filter(failed).select("dag_id", "run_id", "task_id"), ["dag_id", "run_id"])
+             .groupBy("dag_id", "_incident").agg(F.sort_array(F.collect_set("task_id")).alias("_tasks")))
+    return incidents.join(tasks, ["dag_id", "_incident"], "left").select(
+        F.col("_first.id").alias("first_id"), "dag_id", F.col("_first.queued_at").alias("first_queued_at"),
+        "last_queued_at", "failed_runs",
+        F.coalesce("_tasks", F.array().cast("array<string>")).alias("failed_tasks"), "recovered", "recovered_at")

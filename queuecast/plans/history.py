@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.time import local_day, local_midnight, ts_literal
 from queuecast.operators import history as H
+from queuecast.operators.places import kept_crawls
 from queuecast.plans.common import TIEBREAK_SQL, load
 from queuecast.session import ensure_checkpoint_dir, fresh_folder
 from queuecast.sources.store import TableStore
@@ -255,6 +256,19 @@ def history_refresh(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def store_place_versions(spark: SparkSession, root: str, store: TableStore) -> None:
+    """Write every version of every place, with its period, as table ``place_versions``."""
+    versions = H.place_versions(kept_crawls(load(spark, root, "crawl_snapshots")))
+    store.publish(versions, "place_versions", skip_empty=False)
+
+
+def place_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table of place versions, and return it."""
+    store = TableStore(spark, f"versions_{uuid.uuid4().hex[:12]}", fresh_folder(spark, "place-versions"))
+    store_place_versions(spark, root, store)
+    return store.read("place_versions")
+
+
 def waiting_events_late_repair(spark: SparkSession, root: str,
                                cut: dt.datetime = LATE_REPAIR_CUT) -> DataFrame:
     """Repair rows for events an incremental build missed or got wrong due to late rows.
@@ -343,3 +357,25 @@ SELECT restaurant_id, count(*) AS n_snapshots,
        max(changed_at) FILTER (WHERE rating_diff IS NOT NULL AND rating_diff <> 0)
            AS last_changed_at
 FROM h GROUP BY restaurant_id"""
+
+PLACE_VERSION_HISTORY_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, update_time
+                                 ORDER BY loaded_at DESC, rating DESC NULLS LAST, place_name, {TIEBREAK_SQL}) AS rn
+    FROM crawl_snapshots) WHERE rn = 1),
+compared AS (
+  SELECT *, [lower(trim(regexp_replace(nfc_normalize(coalesce(t, '')), '[\\s\\p{{Z}}]+', ' ', 'g')))
+             for t in [place_name, category_name, address_name, road_address_name, phone]] AS texts
+  FROM kept),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY id ORDER BY update_time) AS version FROM (
+    SELECT *, texts IS DISTINCT FROM lag(texts) OVER (PARTITION BY id ORDER BY update_time) AS changed
+    FROM compared)),
+versions AS (
+  SELECT id, min(update_time) AS valid_from, count(*) AS crawls,
+         arg_max(struct_pack(place_name, category_name, address_name, road_address_name, phone), update_time) AS t
+  FROM numbered GROUP BY id, version)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, crawls,
+       t.place_name, t.category_name, t.address_name, t.road_address_name, t.phone
+FROM versions"""

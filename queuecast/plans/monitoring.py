@@ -50,6 +50,11 @@ def task_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     return M.task_durations(load(spark, root, "task_instance"))
 
 
+def failure_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated failures of a job as one incident each, with the tasks at fault and the recovery."""
+    return M.failure_incidents(load(spark, root, "dag_run"), load(spark, root, "task_instance"))
+
+
 # Reference SQL (DuckDB dialect) for the default parameters.
 FAILED_RUNS_SQL = """
 SELECT dag_id, run_id, logical_date,
@@ -79,3 +84,21 @@ SELECT dag_id, task_id, count(*) AS attempts,
        count(*) FILTER (WHERE state = 'up_for_retry') AS retried,
        count(duration) AS finished, avg(duration) AS avg_duration, max(duration) AS max_duration
 FROM task_instance GROUP BY dag_id, task_id"""
+
+
+FAILURE_INCIDENTS_SQL = """
+WITH runs AS (
+  SELECT *, count(*) FILTER (WHERE state = 'success') OVER (
+           PARTITION BY dag_id ORDER BY queued_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS incident
+  FROM dag_run WHERE state IN ('success', 'failed')),
+failed AS (SELECT * FROM runs WHERE state = 'failed')
+SELECT arg_min(id, (queued_at, id)) AS first_id, f.dag_id, min(queued_at) AS first_queued_at,
+       max(queued_at) AS last_queued_at, count(*) AS failed_runs,
+       coalesce((SELECT list(DISTINCT t.task_id ORDER BY t.task_id) FROM task_instance t JOIN failed r
+                 ON t.dag_id = r.dag_id AND t.run_id = r.run_id AND t.state = 'failed'
+                 WHERE r.dag_id = f.dag_id AND r.incident = f.incident), []) AS failed_tasks,
+       EXISTS (SELECT 1 FROM runs r WHERE r.dag_id = f.dag_id AND r.incident = f.incident
+               AND r.state = 'success') AS recovered,
+       (SELECT max(end_date) FROM runs r WHERE r.dag_id = f.dag_id AND r.incident = f.incident
+        AND r.state = 'success') AS recovered_at
+FROM failed f GROUP BY f.dag_id, f.incident"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.text import category_leaf
+from queuecast.operators import backtest
 from queuecast.operators import observations as O
 from queuecast.operators import validation as V
 from queuecast.operators.places import kept_crawls, latest_state, with_place_fields
@@ -35,6 +36,11 @@ def queue_estimate_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return O.estimate_accuracy(load(spark, root, "waiting_observations"), crawls)
 
 
+def score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Archived recommendation scores held against the queues then observed, per scoring run."""
+    return backtest.score_backtest(load(spark, root, "score_history"), load(spark, root, "waiting_observations"))
+
+
 def observation_validate(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined queue observations with their reason and a late flag."""
     return V.quarantined(V.classify_observations(load(spark, root, "waiting_observations")))
@@ -128,3 +134,28 @@ SELECT l.category,
 FROM kept k JOIN latest l ON k.id = l.id
 WHERE k.waiting IS NOT NULL AND k.waiting >= 0
 GROUP BY 1, 2"""
+
+SCORE_BACKTEST_SQL = """
+WITH seen AS (
+  SELECT id, waiting, calculation_timestamp AS seen_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, calculation_timestamp
+                                 ORDER BY ingested_at DESC, waiting DESC NULLS LAST) AS rn
+    FROM waiting_observations) WHERE rn = 1 AND waiting >= 0),
+scores AS (
+  SELECT id, calculation_timestamp, unnest(['rec_quality', 'rec_balanced', 'rec_convenience']) AS score,
+         round(unnest([rec_quality, rec_balanced, rec_convenience]), 9) AS value
+  FROM score_history),
+matched AS (
+  SELECT s.calculation_timestamp, score, s.id, max(value) AS value, arg_min(waiting, seen_at) AS waiting
+  FROM scores s JOIN seen o ON s.id = o.id AND seen_at >= s.calculation_timestamp
+       AND date_trunc('hour', seen_at) = date_trunc('hour', s.calculation_timestamp)
+  WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY calculation_timestamp, score ORDER BY value) AS nx,
+         row_number() OVER (PARTITION BY calculation_timestamp, score ORDER BY waiting) AS ny FROM matched),
+ranked AS (
+  SELECT *, avg(nx) OVER (PARTITION BY calculation_timestamp, score, value) AS x,
+         avg(ny) OVER (PARTITION BY calculation_timestamp, score, waiting) AS y FROM ordered)
+SELECT calculation_timestamp, score, count(*) AS places, CAST(avg(waiting) AS DOUBLE) AS avg_waiting,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
+FROM ranked GROUP BY 1, 2"""

@@ -15,6 +15,8 @@ CASES = [
     (history.rating_history, history.RATING_HISTORY_SQL),
     (history.name_history, history.NAME_HISTORY_SQL),
     (history.rating_change_summary, history.RATING_CHANGE_SUMMARY_SQL),
+    (history.place_version_history, history.PLACE_VERSION_HISTORY_SQL),
+    (observations.score_backtest, observations.SCORE_BACKTEST_SQL),
     (observations.waiting_hour_profile, observations.WAITING_HOUR_PROFILE_SQL),
     (observations.observation_freshness, observations.OBSERVATION_FRESHNESS_SQL),
     (observations.category_hour_waiting, observations.CATEGORY_HOUR_WAITING_SQL),
@@ -25,6 +27,7 @@ CASES = [
     (places.popularity_scores, places.POPULARITY_SCORES_SQL),
     (places.score_drift, places.SCORE_DRIFT_SQL),
     (monitoring.task_duration_stats, monitoring.TASK_DURATION_STATS_SQL),
+    (monitoring.failure_incidents, monitoring.FAILURE_INCIDENTS_SQL),
     (monitoring.failed_runs, monitoring.FAILED_RUNS_SQL),
     (monitoring.failed_tasks, monitoring.FAILED_TASKS_SQL),
     (monitoring.long_running_runs, monitoring.LONG_RUNNING_RUNS_SQL),
