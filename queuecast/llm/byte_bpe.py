@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,6 +37,7 @@ OVERLAP_CHARS = 1_024
 _DIGEST = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                      ("decoded_sha256", pa.string())])
 _DIGEST_SQL = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+_IDS = pa.field("ids", pa.list_(pa.int32()))
 
 
 @lru_cache(maxsize=4)
@@ -68,8 +70,10 @@ def _ids_text(ids: list[int]) -> bytes:
     return " ".join(map(str, ids)).encode()
 
 
-def _digest_whole(ranks):
+def _digest_whole(ranks, with_ids: bool):
     """Columns 0.. are passed through; the last one is the text."""
+    fields = [*_DIGEST, *([_IDS] if with_ids else [])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks.value)
         for batch in batches:
@@ -77,12 +81,12 @@ def _digest_whole(ranks):
             for text in batch.column(batch.num_columns - 1):
                 ids = encoder.encode_ordinary(text.as_py() or "")
                 rows.append((len(ids), hashlib.sha256(_ids_text(ids)).hexdigest(),
-                             hashlib.sha256(encoder.decode_bytes(ids)).hexdigest()))
+                             hashlib.sha256(encoder.decode_bytes(ids)).hexdigest(), *([ids] if with_ids else [])))
             columns = [pa.array(values, field.type) for values, field in
-                       zip(zip(*rows), _DIGEST, strict=True)] if rows else []
+                       zip(zip(*rows), fields, strict=True)] if rows else []
             if rows:
                 yield pa.record_batch([batch.column(0), *columns],
-                                      names=[batch.schema.names[0], *_DIGEST.names])
+                                      names=[batch.schema.names[0], *(field.name for field in fields)])
     return run
 
 
@@ -102,31 +106,39 @@ def _encode_pieces(ranks):
     return run
 
 
-def _digest_pieces(ranks):
-    """Digest pieces that arrive document by document, in order, holding one at a time."""
-    schema = pa.schema([*((key, pa.int64()) for key in KEYS), *_DIGEST])
+def _digest_pieces(ranks, with_ids: bool):
+    """Digest pieces that arrive document by document, in order, holding one at a time.
+
+    With ids, those of one document are held as 32-bit numbers, about as large as its text.
+    """
+    schema = pa.schema([*((key, pa.int64()) for key in KEYS), *_DIGEST, *([_IDS] if with_ids else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks.value)
 
         def rows():
-            key, count, ids_hash, bytes_hash = None, 0, None, None
+            key, count, ids_hash, bytes_hash, every = None, 0, None, None, array("i")
+
+            def finished() -> tuple:
+                return *key, count, ids_hash.hexdigest(), bytes_hash.hexdigest(), *([every] if with_ids else [])
             for batch in batches:
                 a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
                 for i in range(batch.num_rows):
                     ids = batch.column(3)[i].as_py()
                     if (a[i], b[i]) != key:
                         if key:
-                            yield *key, count, ids_hash.hexdigest(), bytes_hash.hexdigest()
-                        key, count = (a[i], b[i]), 0
+                            yield finished()
+                        key, count, every = (a[i], b[i]), 0, array("i")
                         ids_hash, bytes_hash = hashlib.sha256(), hashlib.sha256()
                     if ids:
                         ids_hash.update(b" " * bool(count) + _ids_text(ids))
                         bytes_hash.update(encoder.decode_bytes(ids))
                         count += len(ids)
+                        if with_ids:
+                            every.extend(ids)
             if key:
-                yield *key, count, ids_hash.hexdigest(), bytes_hash.hexdigest()
-        yield from record_batches(rows(), schema)
+                yield finished()
+        yield from record_batches(rows(), schema, lambda row: row[2] + 10 if with_ids else 100, 2_000_000)
     return run
 
 
@@ -143,20 +155,24 @@ def encode_pieces(documents: DataFrame, ranks_file: bytes, chunk: int = CHUNK_CH
 
 
 def encoded_documents(documents: DataFrame, ranks_file: bytes, chunk: int = CHUNK_CHARS,
-                      overlap: int = OVERLAP_CHARS) -> DataFrame:
-    """Per document (doc_id, text): token count and digests of its ids and decoded bytes."""
+                      overlap: int = OVERLAP_CHARS, with_ids: bool = False) -> DataFrame:
+    """Per document (doc_id, text): token count and digests of its ids and decoded bytes.
+
+    ``with_ids`` adds the token ids themselves, in column ``ids``.
+    """
     ranks = documents.sparkSession.sparkContext.broadcast(ranks_file)
     documents = documents.select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
+    found = _DIGEST_SQL + (", ids array<int>" if with_ids else "")
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk
     short = documents.where(~is_long).mapInArrow(
-        _digest_whole(ranks), f"doc_id {id_type}, {_DIGEST_SQL}")
+        _digest_whole(ranks, with_ids), f"doc_id {id_type}, {found}")
     long = documents.where(is_long).select("doc_id", "text", *row_keys("doc_id", "text"))
     digests = (encode_pieces(long.select(*KEYS, "text").dropDuplicates(KEYS), ranks_file,
                              chunk, overlap)
                .repartition(*KEYS).sortWithinPartitions(*KEYS, "n")
-               .mapInArrow(_digest_pieces(ranks),
-                           f"{KEYS[0]} long, {KEYS[1]} long, {_DIGEST_SQL}"))
+               .mapInArrow(_digest_pieces(ranks, with_ids),
+                           f"{KEYS[0]} long, {KEYS[1]} long, {found}"))
     return short.unionByName(long.select("doc_id", *KEYS).join(digests, KEYS).drop(*KEYS))
 
 

@@ -9,7 +9,9 @@ by a banded edit-distance alignment of the whole passage.
 Items are searched whole, those longer than ``PASSAGE_CHARS`` in half-overlapping
 passages, and besides in short parts of ``PART_CHARS`` that start every
 ``PART_STEP`` characters, so excerpts from anywhere in an item are found too.
-Items shorter than a q-gram are found as whole words only.
+Short items with many allowed edits for their length are searched by shorter
+q-grams, so that the bound stays positive. Items shorter than a q-gram are found
+as whole words only.
 
 Items below ``IDENTIFYING_CHARS``, such as "42" or "yes", are common in texts
 that never saw the benchmark: they are listed where they are found, but no
@@ -32,7 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from queuecast.llm.rows import record_batches
 from queuecast.plans.common import load
 
-Q = 10  # at least 8
+Q = 10
+SHORT_Q = 6  # where the allowed edits could touch every q-gram of length Q
 EDIT_SHARE = 0.08  # edits allowed per passage character
 PASSAGE_CHARS = 240
 IDENTIFYING_CHARS = 25  # fewer letters and digits do not tell a passage from common words
@@ -59,16 +62,21 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def qgram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``Q`` bytes starting at each position."""
-    if len(data) < Q:
+def qgram_hashes(data: np.ndarray, q: int = Q) -> np.ndarray:
+    """A 64-bit hash of the ``q`` bytes, 4 to 12, starting at each position."""
+    if len(data) < q:
         return np.zeros(0, dtype=np.uint64)
     four = np.zeros(len(data) - 3, dtype=np.uint64)
     for shift in range(4):
         four |= data[shift:len(data) - 3 + shift].astype(np.uint64) << np.uint64(8 * shift)
-    count = len(data) - Q + 1
-    mixed = (four[:count] | four[4:4 + count] << np.uint64(32)) * _MIX
-    return (mixed ^ (mixed >> np.uint64(29)) ^ four[Q - 4:Q - 4 + count]) * _MIX
+    count, middle = len(data) - q + 1, min(4, q - 4)
+    mixed = (four[:count] | four[middle:middle + count] << np.uint64(32)) * _MIX
+    return (mixed ^ (mixed >> np.uint64(29)) ^ four[q - 4:q - 4 + count]) * _MIX
+
+
+def allowed_edits(data: bytes) -> int:
+    """Edits within which a passage still counts as found."""
+    return int(EDIT_SHARE * len(data))
 
 
 class Passage(NamedTuple):
@@ -113,14 +121,14 @@ def aligned_distance(passage: bytes, region: bytes, limit: int) -> int:
 
 
 class PassageIndex:
-    """The q-grams of a block of benchmark passages."""
-
-    def __init__(self, items: list[Passage]):
-        self.items = items
-        self.edits = [int(EDIT_SHARE * len(item.data)) for item in items]
-        self.needed = [max(1, len(item.data) - Q + 1 - Q * edits)
-                       for item, edits in zip(items, self.edits, strict=True)]
-        hashes = [qgram_hashes(np.frombuffer(item.data, np.uint8)) for item in items]
+    """The q-grams of a block of benchmark passages, all of one length."""
+
+    def __init__(self, items: list[Passage], q: int = Q):
+        self.items, self.q = items, q
+        self.edits = [allowed_edits(item.data) for item in items]
+        # Not positive only for items without a q-gram, which are found by their words.
+        self.needed = [len(item.data) - q + 1 - q * edits for item, edits in zip(items, self.edits, strict=True)]
+        hashes = [qgram_hashes(np.frombuffer(item.data, np.uint8), q) for item in items]
         owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
         at = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, int)])
         every = np.concatenate(hashes or [np.zeros(0, np.uint64)])
@@ -181,21 +189,29 @@ class PassageIndex:
         return found
 
 
+def needs_short_grams(passage: Passage) -> bool:
+    """Whether the allowed edits could leave no q-gram of length ``Q`` of the passage whole."""
+    return Q <= len(passage.data) < Q * (allowed_edits(passage.data) + 1)
+
+
 @lru_cache(maxsize=2)
-def _index(items: tuple) -> PassageIndex:
-    return PassageIndex(list(items))
+def _indexes(items: tuple[Passage, ...]) -> list[PassageIndex]:
+    """The passages by the length of the q-grams that they are searched with."""
+    usual = [item for item in items if not needs_short_grams(item)]
+    short = [item for item in items if needs_short_grams(item)]
+    return [PassageIndex(part, q) for part, q in ((usual, Q), (short, SHORT_Q)) if part]
 
 
 def _found_in_batch(index: PassageIndex, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """(row, matches) of each text that holds a passage, hashing many texts at once."""
-    held, size = [], 0
+    q, held, size = index.q, [], 0
     for row in range(len(texts)):
         data = letters(texts[row].as_py() or "")
         held.append((row, data))
-        size += len(data) + Q
+        size += len(data) + q
         if size > 500_000 or row == len(texts) - 1:
-            joined = np.frombuffer(b"".join(data + bytes(Q) for _, data in held), np.uint8)
-            hashes = qgram_hashes(joined)
+            joined = np.frombuffer(b"".join(data + bytes(q) for _, data in held), np.uint8)
+            hashes = qgram_hashes(joined, q)
             passed = np.flatnonzero(index.present[hashes >> np.uint64(64 - _FILTER_BITS)])
             start = 0
             for number, data in held:
@@ -206,33 +222,30 @@ def _found_in_batch(index: PassageIndex, texts: pa.Array) -> Iterator[tuple[int,
                     matches += index.short_matches(texts[number].as_py() or "")
                 if matches:
                     yield number, matches
-                start += len(data) + Q
+                start += len(data) + q
             held, size = [], 0
 
 
 def _matches(items):
-    schema = pa.schema([("row", pa.int64()), ("item", pa.int32()), ("edits", pa.int32())])
+    schema = pa.schema([("row", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _index(items.value)
+        indexes = _indexes(items.value)
         for batch in batches:
-            found = [(row, i, edits) for row, matches in
-                     _found_in_batch(index, batch.column(batch.num_columns - 1))
+            found = [(row, index.items[i].item_id, edits) for index in indexes
+                     for row, matches in _found_in_batch(index, batch.column(batch.num_columns - 1))
                      for i, edits in matches]
             for part in record_batches(found, schema):
-                rows = part.column(0)
-                item_ids = [index.items[i].item_id for i in part.column(1).to_pylist()]
-                yield pa.record_batch([*(c.take(rows) for c in batch.columns[:-1]),
-                                       pa.array(item_ids, pa.int64()), part.column(2)],
+                yield pa.record_batch([*(c.take(part.column(0)) for c in batch.columns[:-1]), *part.columns[1:]],
                                       names=[*batch.schema.names[:-1], "item_id", "edits"])
     return run
 
 
 def _clean(items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _index(items.value)
+        indexes = _indexes(items.value)
         for batch in batches:
-            leaked = [row for row, _ in _found_in_batch(index, batch.column("text"))]
+            leaked = [row for index in indexes for row, _ in _found_in_batch(index, batch.column("text"))]
             keep = np.ones(batch.num_rows, dtype=bool)
             keep[leaked] = False
             yield batch.filter(pa.array(keep))

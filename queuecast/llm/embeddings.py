@@ -4,7 +4,7 @@ Vectors are projected on many random directions. In the sorted order of each
 projection, a vector collides with the others in the window around it; only
 windows in the sparse tails are kept, where close vectors stay together and
 others seldom meet: every vector enters the tails in which it lies furthest
-out. Pairs that collide in enough projections - a count calibrated for the
+out. Vectors of few components get fewer directions, and so wider tails. Pairs that collide in enough projections - a count calibrated for the
 similarity threshold - are verified by their cosine in double precision.
 
 Equal vectors are compared once. A tail with very many vectors is dealt over
@@ -29,6 +29,7 @@ from queuecast.plans.common import load
 
 MIN_COSINE = 0.9
 DIRECTIONS = 512
+FEW_COMPONENTS, FEW_DIRECTIONS = 5, 32  # vectors up to this size lie between too many directions
 TAILS = 12  # projections in which each vector is kept
 RECALL = 0.999  # of pairs at the threshold that must reach the collision count
 BLOCK = 2_048  # vectors of one tail compared in one task
@@ -37,7 +38,8 @@ SEED = 3
 
 def directions(size: int) -> np.ndarray:
     """Random unit directions for vectors of ``size`` components, one per column."""
-    found = np.random.default_rng(SEED).normal(size=(size, DIRECTIONS))
+    count = DIRECTIONS if size > FEW_COMPONENTS else FEW_DIRECTIONS
+    found = np.random.default_rng(SEED).normal(size=(size, count))
     return found / np.linalg.norm(found, axis=0)
 
 
@@ -64,7 +66,10 @@ def collisions_needed(size: int, cosine: float = MIN_COSINE, pairs: int = 4_000)
     lines = directions(size)
     near = cosine * x + np.sqrt(1 - cosine**2) * y
     counts = (_marked(tails(x, lines)) * _marked(tails(near, lines))).sum(axis=1)
-    return max(1, int(np.quantile(counts, 1 - RECALL, method="lower")))
+    needed = int(np.quantile(counts, 1 - RECALL, method="lower"))
+    if not needed:
+        raise ValueError(f"pairs at a cosine of {cosine} are too far apart to collide in the tails")
+    return needed
 
 
 def _unit_vectors(data: list[bytes], kind: str) -> np.ndarray:

@@ -55,6 +55,7 @@ BOILERPLATE_NAMES = re.compile(
     rf"blog|user|email|the|wp|block|section)[-_]+)*{_PART}(?:[-_]+(?:{_PART}|area|section|box|block|bar|banner|list|links?|"
     r"items?|buttons?|icons?|posts?|articles?|stories|content|body|text|title|form|inner|container|wrap|wrapper|top|bottom|"
     r"left|right|primary|secondary|main|media|message|overlay|slot|unit|thread|policy|signup|[0-9]+))*(?!\S)", re.IGNORECASE)
+_HEADER_NAMES = re.compile(r"(?<!\S)(?:(?:post|entry|article|story|content)[-_]+)?header(?!\S)", re.IGNORECASE)
 # A start tag of one of these ends an open element of the first set, looked for below elements of the second.
 _ENDS = {tag: (frozenset(ended), INLINE | frozenset(passed)) for tags, ended, passed in (
     (("li",), ("li",), ("p", "div", "address")), (("dt", "dd"), ("dt", "dd"), ("p", "div", "address")),
@@ -124,8 +125,11 @@ def _tags(html: str) -> list[_Tag]:
     """
     found, at = [], 0
     endless: set[str] = set()
-    while tag := _TAG.search(html, at):
+    last = html.rfind(">") + 1  # nothing after it is a tag; looking there for the end of each "<" takes long
+    while tag := _TAG.search(html, at, last):
         at, name = tag.end(), (tag[2] or "").lower()
+        if at == last and tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(html)
         if name in PLAIN and not tag[1]:
             close = None if name in endless else re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             if close:
@@ -135,6 +139,8 @@ def _tags(html: str) -> list[_Tag]:
                 following = html.find("<", at)
                 at = following if following >= 0 else len(html)
         found.append(_Tag(name, tag.start(), at, bool(tag[1]), tag[3] or ""))
+    if (comment := html.find("<!--", at)) >= 0:
+        found.append(_Tag("", comment, len(html), False, ""))
     return found
 
 
@@ -181,6 +187,8 @@ def _entered(tag: str, attributes: str, parent: _Element, number: int, own_artic
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
     if tag == "main":
         return _Element(tag, number, True, False)
+    if parent.content and _HEADER_NAMES.search(names):
+        return _Element(tag, number, True, False)  # holds an article's title
     if tag in BOILERPLATE_TAGS or tag == "header" and not parent.content or BOILERPLATE_NAMES.search(names):
         return _Element(tag, number, False, tag != "body")
     if tag == "article" and own_articles:
@@ -201,21 +209,26 @@ def blocks(html: str, own_articles: bool = False) -> list[Block]:
     stack = [_Element("", 0, False, False)]
     texts: list[str] = []
     links, in_link, number, at = 0, 0, 0, 0
+    opened: Counter[str] = Counter()
     articles: set[bool] = set()  # whether each lies in boilerplate
 
     def finish() -> None:
         nonlocal links
         text = " ".join(unescape("".join(texts)).split())
         if text:
-            top = next((e for e in reversed(stack) if e.tag not in INLINE), stack[0])
-            parent = stack[max(0, stack.index(top) - 1)]
+            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag not in INLINE), 0)
+            top, parent = stack[depth], stack[max(0, depth - 1)]
             size = len(text)
             found.append(Block(text, parent.number, (
-                1.0, top.content, top.boilerplate, min(1.0, links / size), min(size, 400) / 400, size < 30,
+                1.0, top.content, top.boilerplate, 0.0 if top.content else min(1.0, links / size), min(size, 400) / 400, size < 30,
                 text[-1] in ".!?:;\"'»”。", top.tag in ("h1", "h2", "h3", "h4"), top.tag == "li", "©" in text)))
         texts.clear()
         links = 0
 
+    def leave(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     tags = _tags(html)
     unseen = _unseen(tags, len(html))
     i = 0
@@ -235,9 +248,9 @@ def blocks(html: str, own_articles: bool = False) -> list[Block]:
                 in_link = 0
             if name not in INLINE:
                 finish()
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == name), 0)
-            if depth:
-                del stack[depth:]
+            if opened[name]:
+                depth = next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == name)
+                leave(depth)
             continue
         if name in PLAIN or i - 1 in unseen:
             i, at = unseen.get(i - 1, (i, at))
@@ -252,9 +265,10 @@ def blocks(html: str, own_articles: bool = False) -> list[Block]:
         if name not in INLINE:
             finish()
             for depth in _ended(stack, name):
-                del stack[depth:]
+                leave(depth)
         number += 1
         stack.append(_entered(name, attributes, stack[-1], number, own_articles))
+        opened[name] += 1
         if name in CONTENT_TAGS:
             articles.add(stack[-1].boilerplate)
     finish()

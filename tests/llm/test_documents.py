@@ -3,9 +3,11 @@
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from queuecast.llm import decontamination, licenses, page_text, personal_data, toxicity
 
@@ -100,6 +102,19 @@ def test_excerpts_of_benchmark_items_are_found():
         assert not list(decontamination._found_in_batch(index, pa.array([made_up(5000)])))
 
 
+def test_edited_items_of_every_length_are_found():
+    rng = random.Random(13)
+    for size in range(10, 70):
+        item = "".join(rng.choices("abcdeghiklmnorstu", k=size))
+        edits = decontamination.allowed_edits(item.encode())
+        changed = list(item)
+        for i in range(edits):  # evenly spread, where they spoil most q-grams
+            changed[(i + 1) * size // (edits + 1)] = "z"
+        indexes = decontamination._indexes(tuple(decontamination.passages(0, 7, item)))
+        text = pa.array([f"Some words, {''.join(changed)} and more of them"])
+        assert any(list(decontamination._found_in_batch(index, text)) for index in indexes), (size, edits)
+
+
 def test_short_benchmark_items_match_whole_words_and_remove_nothing(spark):
     documents = spark.createDataFrame([(1, "Her eyes are 142 shades of blue"), (2, "He said: “Yes”, 42."), (3, "4 2"), *ROWS[:2]],
                                       "doc_id long, text string")
@@ -212,3 +227,16 @@ def test_added_addresses_are_found_whole():
         assert personal_data.personal_spans(text, weights)[1] == [(9, 9 + len(address), "email")]
     for text in ("in the years 1990-2000 2001-2010 it", "where x@y holds"):
         assert not personal_data.personal_spans(text, weights)[1]
+
+
+def test_titles_and_linked_paragraphs_of_an_article_stay():
+    html = ('<nav><a href="/">Home</a></nav><article><div class="entry-header"><h1>A title</h1></div><p>Some words.</p>'
+            '<p><a href="/b">All of this paragraph is a link</a></p></article><footer>Imprint</footer>')
+    assert page_text.main_text(html, page_text.trained_weights()) == "A title Some words. All of this paragraph is a link"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>x", "<!-- ", "<p>a<b>", "<i></u>"])
+def test_large_broken_pages_take_seconds(part):
+    started = time.monotonic()
+    page_text.main_text(part * (1_000_000 // len(part)), page_text.trained_weights())
+    assert time.monotonic() - started < 60

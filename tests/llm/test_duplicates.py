@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from queuecast.llm import embeddings, repeated_text, simhash
 from queuecast.llm.components import connected_components
@@ -110,3 +111,13 @@ def test_long_texts_are_cut_without_losing_windows(monkeypatch):
         shift = [p[2] for p in parts]
         starts += [i + shift[o] - int(first[o]) for i, o in enumerate(owner.tolist()) if o >= 0]
     assert starts == list(range(len(words) - repeated_text.WINDOW + 1))
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 6])
+def test_vectors_of_few_components_link_as_in_brute_force(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(150, size))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in embeddings.linked_vectors(rows).collect()}
+    assert sum(found.values()) >= 0.99 * links.sum() and all(found[i] <= links[i] for i in found)

@@ -37,6 +37,9 @@ def test_byte_bpe_equals_encoding_whole_texts(documents):
     found = byte_bpe.encoded_documents(documents, ranks, chunk=200, overlap=16)
     assert _sorted(map(tuple, found.collect())) == _sorted(expected)
     assert byte_bpe.encoded_documents(documents.limit(0), ranks).isEmpty()
+    kept = byte_bpe.encoded_documents(documents, ranks, chunk=200, overlap=16, with_ids=True).collect()
+    assert _sorted((r.doc_id, r.ids) for r in kept) == _sorted(
+        (doc_id, encoder.encode_ordinary(text or "")) for doc_id, text in _rows())
 
 
 def test_token_counts_equal_encoding_whole_texts(documents):
