@@ -1,7 +1,12 @@
 """Prepare a text corpus for training a language model, stage by stage.
 
 Each stage takes what the one before it kept. The first four return documents
-with all their columns; the last returns the encoded documents.
+with all their columns; the last returns the encoded documents with their token
+ids, ready to train on.
+
+Null and empty texts pass every stage and end with no tokens; of those and of
+repeated rows near-duplicate removal keeps one. Null ids and further columns
+don't matter. Empty tables give an empty result.
 
 Run it with ``run(spark, folder)``, where ``folder`` holds documents, labels and
 benchmark. TOKENIZER_DIR names the folder of vocabulary files, and
@@ -40,7 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents with the byte-level vocabulary, and decode them to check."""
-    return byte_bpe.encoded_documents(docs, byte_bpe.read_vocabulary("byte_bpe_50k.tiktoken"))
+    return byte_bpe.encoded_documents(docs, byte_bpe.read_vocabulary("byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [
