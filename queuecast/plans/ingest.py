@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -121,17 +122,18 @@ def listing_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     return I.funnel_counts(responses, I.places_per_run(place_ingest(spark, root)))
 
 
-def run_place_ingest(spark: SparkSession, root: str, snapshot_root: str,
-                     store: TableStore) -> DataFrame:
+def run_place_ingest(spark: SparkSession, root: str, snapshot_root: str, store: TableStore,
+                     more_replies: Sequence[str] = ()) -> DataFrame:
     """Write each run's dated CSV snapshot, the rejected replies and the funnel counts.
 
     Files land in ``snapshot_root/crawl_date=YYYY-MM-DD/run_id=N/`` with the
     columns that ``load_place_snapshot`` reads; rerunning a run replaces its
     folder only, and a run without rows writes nothing. Replies with a
     quarantine reason go to ``search_responses_quarantine`` and count as empty
-    pages; funnel counts go to ``listing_funnel_counts``.
+    pages; funnel counts go to ``listing_funnel_counts``. ``more_replies`` names
+    further folders with search replies, where requests were shared out among crawlers.
     """
-    replies = load(spark, root, "search_responses")
+    replies = S.concat_batches(*[load(spark, folder, "search_responses") for folder in (root, *more_replies)])
     rejected = S.with_reason(replies).filter(F.col("reason").isNotNull())
     store.publish(rejected.drop("_body"), "search_responses_quarantine", skip_empty=False)
     responses = S.without_rejected(replies)
