@@ -8,6 +8,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -423,3 +424,17 @@ def test_image_resolution_rules(spark):
         "https://i.example.test/b.png"
     counts = spark.createDataFrame([('<span class="info_tit">후기</span>',)], "html string")
     assert counts.select(labelled_count(F.col("html"), "후기")).first()[0] == 0
+
+
+def test_masked_pixels_are_handed_on_in_parts():
+    # A batch may hold thousands of images, each with thousands of pixels of the bars.
+    height, width = 700, 1000
+    blue = np.full((height, width, 3), (230, 160, 100), np.uint8).tobytes()
+    batch = pa.RecordBatch.from_pylist([{"fetch_id": n, "id": n + 10, "height": height, "width": width,
+                                         "n_channels": 3, "data": blue} for n in (1, 2)])
+    parts = list(charts._mask_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) <= charts.PART_PIXELS
+    rows = pa.Table.from_batches(parts)
+    assert rows["fetch_id"].to_pylist() == [1] * height * width + [2] * height * width
+    y, x = np.divmod(np.arange(height * width), width)
+    assert np.array_equal(rows["y"].to_numpy(), np.tile(y, 2)) and np.array_equal(rows["x"].to_numpy(), np.tile(x, 2))
