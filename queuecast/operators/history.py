@@ -63,12 +63,17 @@ def last_observations(observations: DataFrame) -> DataFrame:
 
 def day_borders(observations: DataFrame) -> DataFrame:
     """Per place and Seoul day its first and its last kept observation, as structs ``first`` and ``last``."""
-    row = F.struct("waiting", "calculation_timestamp", "ingested_at")
     # Of one instant's observations the later arrival counts, so earlier times come with larger stamps.
-    earliest = F.struct(-F.unix_micros("calculation_timestamp"), "ingested_at",
+    earliest = F.struct((-F.unix_micros("calculation_timestamp")).alias("_before"), "ingested_at",
                         F.col("waiting").isNotNull().alias("_has"), "waiting")
-    return observations.groupBy("id", local_day(F.col("calculation_timestamp")).alias("day")).agg(
-        F.max_by(row, earliest).alias("first"), F.max_by(row, _winner_order()).alias("last"))
+    # The largest values hold all fields of their rows, so the rows need not be shuffled beside them.
+    borders = observations.groupBy("id", local_day(F.col("calculation_timestamp")).alias("day")).agg(
+        F.max(earliest).alias("f"), F.max(_winner_order()).alias("l"))
+    return borders.select(
+        "id", "day",
+        F.struct("f.waiting", F.timestamp_micros(-F.col("f._before")).alias("calculation_timestamp"),
+                 "f.ingested_at").alias("first"),
+        F.struct("l.waiting", "l.calculation_timestamp", "l.ingested_at").alias("last"))
 
 
 def border_observations(borders: DataFrame, *which: str) -> DataFrame:
@@ -235,20 +240,19 @@ def place_versions(kept: DataFrame) -> DataFrame:
 
 def event_diff(full: DataFrame, incremental: DataFrame) -> DataFrame:
     """Repair rows turning ``incremental`` events into ``full``: insert, delete or update."""
-    f = full.select("event_id", *[F.col(c).alias(f"f_{c}") for c in EVENT_COLUMNS[1:]],
-                    F.lit(True).alias("_in_full"))
-    i = incremental.select("event_id", *[F.col(c).alias(f"i_{c}") for c in EVENT_COLUMNS[1:]],
-                           F.lit(True).alias("_in_inc"))
-    j = f.join(i, "event_id", "full_outer")
-    action = (F.when(F.col("_in_inc").isNull(), F.lit("insert"))
-              .when(F.col("_in_full").isNull(), F.lit("delete"))
-              .when(~F.col("f_waiting_count").eqNullSafe(F.col("i_waiting_count")),
-                    F.lit("update")))
-    pick = F.col("_in_full").isNotNull()
-    return j.withColumn("action", action).filter(F.col("action").isNotNull()).select(
-        "event_id", "action",
-        *[F.when(pick, F.col(f"f_{c}")).otherwise(F.col(f"i_{c}")).alias(c)
-          for c in EVENT_COLUMNS[1:]])
+    # Matched by what event_id is made from: its text is several times as long, and is made again at the end.
+    f = full.select("restaurant_id", "measured_at", "waiting_count", F.lit(True).alias("_in")).alias("f")
+    i = incremental.select("restaurant_id", "measured_at", "waiting_count", F.lit(True).alias("_in")).alias("i")
+    j = f.join(i, F.col("f.restaurant_id").eqNullSafe(F.col("i.restaurant_id"))
+               & F.col("f.measured_at").eqNullSafe(F.col("i.measured_at")), "full_outer")
+    action = (F.when(F.col("i._in").isNull(), F.lit("insert"))
+              .when(F.col("f._in").isNull(), F.lit("delete"))
+              .when(~F.col("f.waiting_count").eqNullSafe(F.col("i.waiting_count")), F.lit("update")))
+    changed = j.select(action.alias("action"), *[
+        F.when(F.col("f._in").isNotNull(), F.col(f"f.{c}")).otherwise(F.col(f"i.{c}")).alias(c)
+        for c in EVENT_COLUMNS[1:]]).filter(F.col("action").isNotNull())
+    event_id = surrogate_key(F.col("restaurant_id"), utc_text(F.col("measured_at")))
+    return changed.select(event_id.alias("event_id"), "action", *EVENT_COLUMNS[1:])
 
 
 def apply_event_repair(events: DataFrame, repair: DataFrame) -> DataFrame:

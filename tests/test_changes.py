@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.functions.keys import surrogate_key
+from queuecast.functions.time import utc_text
 from queuecast.operators import history as H
 from queuecast.plans.history import WAITING_CHANGE_EVENTS_SQL
 from queuecast.schemas import WAITING_OBSERVATIONS
@@ -119,3 +121,19 @@ def test_place_state_ends_equal_to_a_full_build(seed):
                 table[row.at] = value[0] if row.kind == Q.EVENT else (row.events, *value[1:])
     assert (events, days) == _plain(rows)
     assert late == sum(ingested > time + Q.DAY for time, ingested, _ in rows)
+
+
+def test_events_are_compared_without_shuffling_their_ids(spark):
+    def events(*rows):
+        event_id = surrogate_key(F.col("restaurant_id"), utc_text(F.col("measured_at")))
+        return spark.createDataFrame(rows, "restaurant_id long, waiting_count int, measured_at timestamp").withColumn(
+            "event_id", event_id)
+
+    later = START + dt.timedelta(minutes=1)
+    full = events((1, 3, START), (1, 5, later), (2, None, START), (3, 4, START))
+    repair = H.event_diff(full, events((1, 2, START), (2, None, START), (3, 4, START), (3, 6, later)))
+    found = {(row.restaurant_id, row.measured_at): (row.action, row.waiting_count) for row in repair.collect()}
+    assert found == {(1, START): ("update", 3), (1, later): ("insert", 5), (3, later): ("delete", 6)}
+    assert repair.join(full, "event_id").count() == 2
+    plan = repair._jdf.queryExecution().optimizedPlan().toString()
+    assert "event_id" not in plan[plan.index("Join FullOuter"):]
