@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,16 @@ def test_place_state_ends_equal_to_a_full_build(seed):
     assert late == sum(ingested > time + Q.DAY for time, ingested, _ in rows)
 
 
+def test_changes_of_a_busy_place_come_in_frames_of_limited_size():
+    times = np.arange(25_000) * 60_000_000
+    frame = pd.DataFrame({"time": times, "ingested": times, "waiting": np.arange(25_000) % 7})
+    frames = list(Q.place_changes((7,), iter([frame]), _State()))
+    events = pd.concat(frames).query("kind == @Q.EVENT")
+    assert max(map(len, frames)) <= 10_000
+    assert events["at"].tolist() == times.tolist()
+    assert events["waiting_count"].tolist() == frame["waiting"].tolist()
+
+
 def test_events_are_compared_without_shuffling_their_ids(spark):
     def events(*rows):
         event_id = surrogate_key(F.col("restaurant_id"), utc_text(F.col("measured_at")))
