@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuecast.operators import history as H
 from queuecast.operators import ingest as I
@@ -305,3 +306,18 @@ def test_estimate_accuracy_uses_the_estimate_of_the_newest_crawl(spark, sf0001):
     got = {r.category: (r.observations, r.avg_expected, r.mean_abs_error) for r in found}
     assert got.keys() == {r[0] for r in expected.collect()}
     assert all(got[r[0]] == pytest.approx(tuple(r)[1:]) for r in expected.collect())
+
+
+def test_places_of_one_snapshot_file_are_spread(spark):
+    store, path = _store(spark, "spread"), fresh_folder(spark, "one-file")
+    rows = spark.range(2000).select("id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                            for f in StructType.fromDDL(PLACE_ROW)[1:]])
+    csv_snapshot.write_snapshot(rows.coalesce(1), path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else small tables stay together
+    try:
+        assert ingest.load_place_snapshot(spark, path, store)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    loaded = store.read("raw_places")
+    assert _rows(loaded) == _rows(rows)
+    assert len(loaded.inputFiles()) > 1
