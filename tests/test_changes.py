@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from queuecast.operators import history as H
 from queuecast.plans.history import WAITING_CHANGE_EVENTS_SQL
 from queuecast.schemas import WAITING_OBSERVATIONS
 from queuecast.streaming import queue_state as Q
+from queuecast.streaming.changelog import ChangeLog
 from tests.compare import assert_same_rows
 
 START = dt.datetime(2024, 3, 1)
@@ -134,6 +136,32 @@ def test_changes_of_a_busy_place_come_in_frames_of_limited_size():
     assert events["waiting_count"].tolist() == frame["waiting"].tolist()
 
 
+def test_a_busy_place_reaches_its_state_in_few_rows():
+    times = np.arange(30_000) * 60_000_000
+    table = pa.table({"id": pa.array([None if i % 100 == 1 else 7 + i % 2 for i in range(30_000)], pa.int64()),
+                      "waiting": pa.array([None if i % 7 == 4 else i % 5 for i in range(30_000)], pa.int32()),
+                      "time": times, "ingested": times + 5})
+    packed = pa.Table.from_batches(Q.packed(table.to_batches(10_000))).to_pandas()
+    assert len(packed) == 9  # two places and none, in three batches
+    rows = table.to_pandas()
+    for place in (7, 8, None):
+        mine, plain = (df[df["id"].isna() if place is None else df["id"] == place] for df in (packed, rows))
+        assert len(plain) > 100
+        found = pd.concat(Q.packed_changes((place,), iter([mine[:1], mine[1:]]), _State()))
+        pd.testing.assert_frame_equal(found, pd.concat(Q.place_changes((place,), iter([plain]), _State())))
+
+
+def test_a_change_log_is_sorted_only_after_its_keys_are_dealt_out(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), ["name"], "name string, n int")
+    log.append(spark.createDataFrame([("a", 1), ("b", 1), (None, 1), ("c", 1)], log.schema), 0)
+    log.append(spark.createDataFrame([("a", 2), (None, 2)], log.schema), 1)
+    log.append(spark.createDataFrame([("b", 1)], log.schema), 1, deleted=True)
+    current = log.current()
+    assert {tuple(row) for row in current.collect()} == {("a", 2), (None, 2), ("c", 1)}
+    plan = log.current()._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_events_are_compared_without_shuffling_their_ids(spark):
     def events(*rows):
         event_id = surrogate_key(F.col("restaurant_id"), utc_text(F.col("measured_at")))
